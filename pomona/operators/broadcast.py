@@ -1,0 +1,72 @@
+"""Broadcast a join side only when its size is proven small.
+
+The price series grows with fruits times market days, not with the harvest,
+so it is normally tiny next to the harvest and best shipped whole to every
+task: the harvest is then joined where it lies, without a shuffle. That is
+only safe when the size is known, so the side is measured first with a
+bounded probe: at most ``max_rows + 1`` rows are read per partition, and
+their count and text bytes give a size bound. A side over the bound is joined
+with an ordinary shuffle join instead, which adaptive query execution can
+still turn into a broadcast at run time and whose skewed partitions it splits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Rows and bytes a broadcast side may hold. Bytes default to Spark's
+# autoBroadcastJoinThreshold when that is set, else 10 MiB.
+DEFAULT_MAX_ROWS = 2_000_000
+DEFAULT_MAX_BYTES = 10 * 1024 * 1024
+
+# Bytes counted per row for fixed-width values and row overhead.
+_ROW_OVERHEAD = 16
+_FIXED_WIDTH = 16
+
+
+def _threshold(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if conf is None:
+        return DEFAULT_MAX_BYTES
+    text = str(conf).strip().lower()
+    units = {"b": 1, "k": 1024, "kb": 1024, "m": 1024**2, "mb": 1024**2, "g": 1024**3, "gb": 1024**3}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
+            value = int(text[: -len(suffix)]) * units[suffix]
+            break
+    else:
+        value = int(text) if text.lstrip("-").isdigit() else DEFAULT_MAX_BYTES
+    return value if value > 0 else DEFAULT_MAX_BYTES
+
+
+def size_bound(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows and an upper estimate of bytes for ``df``, reading at most ``max_rows + 1`` rows.
+
+    The returned row count exceeds ``max_rows`` when the side is larger.
+    """
+    text_bytes = [
+        F.coalesce(F.sum(F.octet_length(F.col(f.name))), F.lit(0))
+        for f in df.schema.fields
+        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+    ]
+    fixed = sum(_FIXED_WIDTH for f in df.schema.fields if not isinstance(f.dataType, (T.StringType, T.BinaryType)))
+    probe = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        (sum(text_bytes, F.lit(0)) if text_bytes else F.lit(0)).alias("text_bytes"),
+    )
+    row = probe.first()
+    rows = int(row["rows"])
+    return rows, rows * (_ROW_OVERHEAD + fixed) + int(row["text_bytes"])
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int | None = None
+) -> DataFrame:
+    """``F.broadcast(df)`` when its measured size is within the bound, else ``df``."""
+    limit = max_bytes if max_bytes is not None else _threshold(df)
+    rows, size = size_bound(df, max_rows)
+    if rows <= max_rows and size <= limit:
+        return F.broadcast(df)
+    return df
