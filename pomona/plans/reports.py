@@ -242,71 +242,76 @@ def best_revenue_gatherer_overall(spark: SparkSession, tables_dir: str) -> DataF
 # views named ``harvest`` and ``prices``. Widening the amount to
 # DECIMAL(19,6) makes DuckDB multiply in 128 bits.
 
-_HARVEST_ROWS = """harvest_rows AS (
-    SELECT gatherer, date, fruit, CAST(amount AS DECIMAL(18,6)) AS amount,
-           substring(CAST(date AS VARCHAR), 1, 7) AS month
-    FROM harvest
-)"""
-
-_FACT_ROWS = """fact_rows AS (
-    SELECT h.gatherer, h.date, h.fruit, h.amount, p.price,
-           CAST(h.amount AS DECIMAL(19,6)) * p.price AS revenue, h.month
-    FROM harvest_rows h
-    JOIN (SELECT fruit, date, CAST(price AS DECIMAL(18,6)) AS price FROM prices) p
-      ON h.date = p.date AND h.fruit = p.fruit
-)"""
-
-
-def _total_sql(source: str, keys: list[str], measure: str, alias: str) -> str:
-    k = ", ".join(keys)
-    return (
-        f"WITH {_HARVEST_ROWS},\n{_FACT_ROWS}\n"
-        f"SELECT {k}, CAST(round(sum({measure}), 2) AS DOUBLE) AS {alias}\n"
-        f"FROM {source} GROUP BY {k}"
-    )
-
+HARVEST_ROWS_SQL = (
+    "SELECT gatherer, date, fruit, CAST(amount AS DECIMAL(18,6)) AS amount, "
+    "substring(CAST(date AS VARCHAR), 1, 7) AS month FROM harvest"
+)
+PRICE_ROWS_SQL = "SELECT fruit, date, CAST(price AS DECIMAL(18,6)) AS price FROM prices"
+_FACT_ROWS = (
+    "SELECT h.gatherer, h.date, h.fruit, h.amount, p.price, "
+    "CAST(h.amount AS DECIMAL(19,6)) * p.price AS revenue, h.month "
+    "FROM harvest_rows h JOIN price_rows p ON h.date = p.date AND h.fruit = p.fruit"
+)
 
-def _pick_sql(
-    source: str, keys: list[str], measure: str, alias: str, group: list[str], ties: list[str], highest: bool
-) -> str:
+# (source rows, keys, measure, total column) of each total.
+_TOTALS = {
+    "gatherer_volume_by_month": ("harvest_rows", ["month", "gatherer"], "amount", VOLUME_BY_MONTH),
+    "gatherer_volume_by_fruit": ("harvest_rows", ["gatherer", "fruit"], "amount", VOLUME_BY_FRUIT),
+    "fruit_revenue_by_month": ("fact_rows", ["month", "fruit"], "revenue", FRUIT_BY_MONTH),
+    "fruit_revenue_overall": ("fact_rows", ["fruit"], "revenue", FRUIT_OVERALL),
+    "gatherer_revenue_by_month": ("fact_rows", ["month", "gatherer"], "revenue", GATHERER_BY_MONTH),
+    "gatherer_revenue_overall": ("fact_rows", ["gatherer"], "revenue", GATHERER_OVERALL),
+}
+
+# (total, group, tie-break, highest wins, sorted by month) of each report.
+_PICKS = {
+    "best_gatherer_per_month": ("gatherer_volume_by_month", ["month"], ["gatherer"], True, True),
+    "gatherer_speciality": ("gatherer_volume_by_fruit", ["gatherer"], ["fruit"], True, False),
+    "best_earning_fruit_by_month": ("fruit_revenue_by_month", ["month"], ["fruit"], True, False),
+    "best_earning_fruit_overall": ("fruit_revenue_overall", [], ["fruit"], True, False),
+    "least_earning_fruit_by_month": ("fruit_revenue_by_month", ["month"], ["fruit"], False, False),
+    "least_earning_fruit_overall": ("fruit_revenue_overall", [], ["fruit"], False, False),
+    "best_revenue_gatherer_per_month": ("gatherer_revenue_by_month", ["month"], ["gatherer"], True, True),
+    "best_revenue_gatherer_overall": ("gatherer_revenue_overall", [], ["gatherer"], True, False),
+}
+
+
+def report_sql(name: str, harvest_rows: str = HARVEST_ROWS_SQL, price_rows: str = PRICE_ROWS_SQL) -> str:
+    """DuckDB SQL of the total or report ``name``.
+
+    ``harvest_rows`` must give ``(gatherer, date, fruit, amount, month)`` and
+    ``price_rows`` ``(fruit, date, price)`` with decimal measures.
+    """
+    head = f"WITH harvest_rows AS ({harvest_rows}),\nprice_rows AS ({price_rows}),\nfact_rows AS ({_FACT_ROWS})\n"
+    total_name = _PICKS[name][0] if name in _PICKS else name
+    source, keys, measure, alias = _TOTALS[total_name]
+    k = ", ".join(keys)
+    totals = f"SELECT {k}, CAST(round(sum({measure}), 2) AS DOUBLE) AS {alias} FROM {source} GROUP BY {k}"
+    if name in _TOTALS:
+        return head + totals
+    _, group, ties, highest, by_month = _PICKS[name]
     direction = "DESC NULLS LAST" if highest else "ASC NULLS FIRST"
     order = ", ".join([f"{alias} {direction}"] + [f"{t} ASC NULLS LAST" for t in ties])
     partition = f"PARTITION BY {', '.join(group)} " if group else ""
-    cols = ", ".join(keys + [alias])
-    return (
-        f"SELECT {cols} FROM (\n"
-        f"  SELECT *, row_number() OVER ({partition}ORDER BY {order}) AS pos\n"
-        f"  FROM ({_total_sql(source, keys, measure, alias)}) totals\n"
+    sql = (
+        f"{head}SELECT {k}, {alias} FROM (\n"
+        f"  SELECT *, row_number() OVER ({partition}ORDER BY {order}) AS pos FROM ({totals}) totals\n"
         f") ranked WHERE pos = 1"
     )
-
-
-GATHERER_VOLUME_BY_MONTH_SQL = _total_sql("harvest_rows", ["month", "gatherer"], "amount", VOLUME_BY_MONTH)
-GATHERER_VOLUME_BY_FRUIT_SQL = _total_sql("harvest_rows", ["gatherer", "fruit"], "amount", VOLUME_BY_FRUIT)
-FRUIT_REVENUE_BY_MONTH_SQL = _total_sql("fact_rows", ["month", "fruit"], "revenue", FRUIT_BY_MONTH)
-FRUIT_REVENUE_OVERALL_SQL = _total_sql("fact_rows", ["fruit"], "revenue", FRUIT_OVERALL)
-GATHERER_REVENUE_BY_MONTH_SQL = _total_sql("fact_rows", ["month", "gatherer"], "revenue", GATHERER_BY_MONTH)
-GATHERER_REVENUE_OVERALL_SQL = _total_sql("fact_rows", ["gatherer"], "revenue", GATHERER_OVERALL)
-
-BEST_GATHERER_PER_MONTH_SQL = (
-    _pick_sql("harvest_rows", ["month", "gatherer"], "amount", VOLUME_BY_MONTH, ["month"], ["gatherer"], True)
-    + "\nORDER BY month ASC NULLS FIRST"
-)
-GATHERER_SPECIALITY_SQL = _pick_sql(
-    "harvest_rows", ["gatherer", "fruit"], "amount", VOLUME_BY_FRUIT, ["gatherer"], ["fruit"], True
-)
-BEST_EARNING_FRUIT_BY_MONTH_SQL = _pick_sql(
-    "fact_rows", ["month", "fruit"], "revenue", FRUIT_BY_MONTH, ["month"], ["fruit"], True
-)
-BEST_EARNING_FRUIT_OVERALL_SQL = _pick_sql("fact_rows", ["fruit"], "revenue", FRUIT_OVERALL, [], ["fruit"], True)
-LEAST_EARNING_FRUIT_BY_MONTH_SQL = _pick_sql(
-    "fact_rows", ["month", "fruit"], "revenue", FRUIT_BY_MONTH, ["month"], ["fruit"], False
-)
-LEAST_EARNING_FRUIT_OVERALL_SQL = _pick_sql("fact_rows", ["fruit"], "revenue", FRUIT_OVERALL, [], ["fruit"], False)
-BEST_REVENUE_GATHERER_PER_MONTH_SQL = (
-    _pick_sql("fact_rows", ["month", "gatherer"], "revenue", GATHERER_BY_MONTH, ["month"], ["gatherer"], True)
-    + "\nORDER BY month ASC NULLS FIRST"
-)
-BEST_REVENUE_GATHERER_OVERALL_SQL = _pick_sql(
-    "fact_rows", ["gatherer"], "revenue", GATHERER_OVERALL, [], ["gatherer"], True
-)
+    return sql + ("\nORDER BY month ASC NULLS FIRST" if by_month else "")
+
+
+GATHERER_VOLUME_BY_MONTH_SQL = report_sql("gatherer_volume_by_month")
+GATHERER_VOLUME_BY_FRUIT_SQL = report_sql("gatherer_volume_by_fruit")
+FRUIT_REVENUE_BY_MONTH_SQL = report_sql("fruit_revenue_by_month")
+FRUIT_REVENUE_OVERALL_SQL = report_sql("fruit_revenue_overall")
+GATHERER_REVENUE_BY_MONTH_SQL = report_sql("gatherer_revenue_by_month")
+GATHERER_REVENUE_OVERALL_SQL = report_sql("gatherer_revenue_overall")
+BEST_GATHERER_PER_MONTH_SQL = report_sql("best_gatherer_per_month")
+GATHERER_SPECIALITY_SQL = report_sql("gatherer_speciality")
+BEST_EARNING_FRUIT_BY_MONTH_SQL = report_sql("best_earning_fruit_by_month")
+BEST_EARNING_FRUIT_OVERALL_SQL = report_sql("best_earning_fruit_overall")
+LEAST_EARNING_FRUIT_BY_MONTH_SQL = report_sql("least_earning_fruit_by_month")
+LEAST_EARNING_FRUIT_OVERALL_SQL = report_sql("least_earning_fruit_overall")
+BEST_REVENUE_GATHERER_PER_MONTH_SQL = report_sql("best_revenue_gatherer_per_month")
+BEST_REVENUE_GATHERER_OVERALL_SQL = report_sql("best_revenue_gatherer_overall")

@@ -1,0 +1,5 @@
+"""Writers for report output: CSV and Parquet folders, catalog tables."""
+
+from pomona.sinks.files import csv_sink, parquet_sink, report_path, table_sink
+
+__all__ = ["csv_sink", "parquet_sink", "report_path", "table_sink"]
