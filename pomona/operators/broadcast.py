@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows and bytes a broadcast side may hold. Bytes default to Spark's
-# autoBroadcastJoinThreshold when that is set, else 10 MiB.
+# autoBroadcastJoinThreshold when that is set, else 10 MiB; a threshold of -1
+# (broadcasting switched off) is respected.
 DEFAULT_MAX_ROWS = 2_000_000
 DEFAULT_MAX_BYTES = 10 * 1024 * 1024
 
@@ -38,7 +39,7 @@ def _threshold(df: DataFrame) -> int:
             break
     else:
         value = int(text) if text.lstrip("-").isdigit() else DEFAULT_MAX_BYTES
-    return value if value > 0 else DEFAULT_MAX_BYTES
+    return value
 
 
 def size_bound(df: DataFrame, max_rows: int) -> tuple[int, int]:
@@ -66,6 +67,8 @@ def broadcast_if_small(
 ) -> DataFrame:
     """``F.broadcast(df)`` when its measured size is within the bound, else ``df``."""
     limit = max_bytes if max_bytes is not None else _threshold(df)
+    if limit <= 0:
+        return df
     rows, size = size_bound(df, max_rows)
     if rows <= max_rows and size <= limit:
         return F.broadcast(df)

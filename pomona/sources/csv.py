@@ -4,6 +4,9 @@
 the cells. It reads the data twice (once to infer types) and is meant for
 small or exploratory files.
 
+Quoting follows the usual CSV convention (RFC 4180): quoted cells, with a
+quote inside a cell written twice.
+
 :func:`harvest_source` and :func:`prices_source` are the production loaders.
 They read every cell as text, so no inference pass is needed however large the
 file, pick columns by header name and parse the measure exactly. Dates stay as
@@ -17,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pomona.sources.records import harvest_records, price_records
 
+# Standard CSV quoting: a cell holding a comma or a quote is quoted, and a
+# quote inside it is doubled. Cells must not hold line breaks, which keeps
+# every file splittable across tasks.
+CSV_QUOTING = {"quote": '"', "escape": '"'}
+
 
 def csv_scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV with a header, taking column types from the cells.
@@ -24,7 +32,7 @@ def csv_scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
     A missing path raises Spark's ``AnalysisException``. Short rows are
     padded with NULL and surplus fields dropped.
     """
-    return spark.read.options(header="true", inferSchema="true", **options).csv(path)
+    return spark.read.options(header="true", inferSchema="true", **CSV_QUOTING).options(**options).csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -32,7 +40,7 @@ def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
     An empty cell is NULL. White space inside a cell is kept.
     """
-    return spark.read.options(header="true", **options).csv(path)
+    return spark.read.options(header="true", **CSV_QUOTING).options(**options).csv(path)
 
 
 def harvest_source(spark: SparkSession, path: str) -> DataFrame:
