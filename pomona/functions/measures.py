@@ -27,11 +27,9 @@ MEASURE_LIMIT = 10**12
 # point (or a leading point), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# White space at either end of a text cell, ignored when reading a number.
-_EDGE_SPACE = r"^\s+|\s+$"
-
-# Wide enough to hold any number the limit check has to look at.
-_WIDE_TYPE = T.DecimalType(38, 6)
+# White space ignored at either end of a text cell: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -40,7 +38,7 @@ def _col(c: str | Column) -> Column:
 
 def stripped_text(cell: str | Column) -> Column:
     """The text cell without white space at either end."""
-    return F.regexp_replace(_col(cell), _EDGE_SPACE, "")
+    return F.btrim(_col(cell), F.lit(WHITE_SPACE))
 
 
 def is_number_text(cell: str | Column) -> Column:
@@ -72,11 +70,13 @@ def parse_measure(cell: str | Column, name: str = "measure") -> Column:
     """
     text = stripped_text(cell)
     readable = text.rlike(NUMBER_PATTERN)
-    wide = F.when(readable, text).try_cast(_WIDE_TYPE)
+    # A readable number always parses; it fails to fit decimal(18,6) only
+    # when its magnitude reaches 1e12.
+    value = F.when(readable, text).try_cast(MEASURE_TYPE)
     return (
         F.when(~readable | text.isNull(), F.lit(None).cast(MEASURE_TYPE))
-        .when(wide.isNull() | (F.abs(wide) >= F.lit(MEASURE_LIMIT)), _too_large(name))
-        .otherwise(wide.cast(MEASURE_TYPE))
+        .when(value.isNull(), _too_large(name))
+        .otherwise(value)
     )
 
 

@@ -16,7 +16,9 @@ weight and revenue summary per (month, gatherer, fruit) (see
 :func:`pomona.plans.reports.harvest_summary`), keeps it for the eight writes
 and releases it afterwards, also when a write fails. Lost cached blocks are
 recomputed from the inputs, so losing an executor mid-run costs time, not
-results.
+results. The eight reports are small jobs over that summary; they are
+submitted together from separate driver threads so that they share the
+cluster instead of queueing one after another.
 
 Run it with ``spark-submit -m pomona.plans.batch`` or
 ``python -m pomona.plans.batch --harvest H --prices P --output ROOT``.
@@ -27,6 +29,7 @@ from __future__ import annotations
 import argparse
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -78,21 +81,30 @@ def write_reports(
     if fmt != "table" and not output_root:
         raise ValueError("an output root is needed for folder output")
     run_id = str(run_id) if run_id is not None else new_run_id()
+    unknown = [name for name in reports if name not in REPORT_NAMES]
+    if unknown:
+        raise ValueError(f"unknown report(s) {', '.join(unknown)}; expected some of {', '.join(REPORT_NAMES)}")
     summary = harvest_summary(harvest, prices).persist(StorageLevel.MEMORY_AND_DISK)
-    written: dict[str, str] = {}
     try:
         built = HarvestReports.from_summary(summary)
-        for name in reports:
-            df = built.report(name)
+        frames = {name: built.report(name) for name in reports}
+        # Fill the cache once, so that the concurrent writes all read it.
+        summary.count()
+
+        def write(name: str) -> str:
+            df = frames[name]
+            df.sparkSession.sparkContext.setJobDescription(f"report {name} run {run_id}")
             if fmt == "csv":
-                written[name] = csv_sink(df, output_root, name, run_id, num_files)
-            elif fmt == "parquet":
-                written[name] = parquet_sink(df, output_root, name, run_id, num_files or 1)
-            else:
-                written[name] = table_sink(df, f"{table_prefix}{name}", num_files)
+                return csv_sink(df, output_root, name, run_id, num_files)
+            if fmt == "parquet":
+                return parquet_sink(df, output_root, name, run_id, num_files or 1)
+            return table_sink(df, f"{table_prefix}{name}", num_files)
+
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {name: pool.submit(write, name) for name in frames}
+        return {name: future.result() for name, future in futures.items()}
     finally:
         summary.unpersist()
-    return written
 
 
 def run_report_batch(

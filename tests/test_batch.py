@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pomona.plans.batch import main, read_reports, run_report_batch
 from pomona.plans.reports import REPORT_NAMES, HarvestReports
@@ -63,11 +64,30 @@ def test_rerun_with_same_run_id_replaces_and_leaves_other_runs(spark, scratch):
     ).count()
 
 
-def test_nothing_stays_cached_when_a_write_fails(spark, scratch):
+def test_unknown_report_is_refused_before_any_write(spark, scratch):
     harvest_path, prices_path, _ = write_delivery(scratch, "basic")
     with pytest.raises(ValueError, match="unknown report"):
         run_report_batch(spark, harvest_path, prices_path, f"{scratch}/out", "9", reports=[REPORT_NAMES[0], "nope"])
-    assert os.path.exists(f"{scratch}/out/csv/{REPORT_NAMES[0]}_9.csv")
+    assert not os.path.exists(f"{scratch}/out")
+    assert _persisted(spark) == 0
+
+
+def test_nothing_stays_cached_when_a_write_fails(spark, scratch):
+    harvest_path, prices_path, _ = write_delivery(scratch, "basic")
+    # The third report's table already exists with other columns, so its append fails.
+    spark.createDataFrame([(1,)], "unrelated int").write.saveAsTable(f"failing_run_{REPORT_NAMES[2]}")
+    with pytest.raises(AnalysisException):
+        run_report_batch(spark, harvest_path, prices_path, None, fmt="table", table_prefix="failing_run_")
+    assert spark.table(f"failing_run_{REPORT_NAMES[0]}").count() == 2
+    assert _persisted(spark) == 0
+
+
+def test_nothing_stays_cached_when_the_input_fails(spark, scratch):
+    harvest_path, prices_path, _ = write_delivery(scratch, "basic")
+    with open(harvest_path, "a") as fh:
+        fh.write("Ada,2024-01-05,apple,5e12\n")
+    with pytest.raises(Exception, match="1e12"):
+        run_report_batch(spark, harvest_path, prices_path, f"{scratch}/out", "9")
     assert _persisted(spark) == 0
 
 
