@@ -71,13 +71,9 @@ def parse_measure(cell: str | Column, name: str = "measure") -> Column:
     text = stripped_text(cell)
     readable = text.rlike(NUMBER_PATTERN)
     # A readable number always parses; it fails to fit decimal(18,6) only
-    # when its magnitude reaches 1e12.
+    # when its magnitude reaches 1e12. NULL and unreadable cells give NULL.
     value = F.when(readable, text).try_cast(MEASURE_TYPE)
-    return (
-        F.when(~readable | text.isNull(), F.lit(None).cast(MEASURE_TYPE))
-        .when(value.isNull(), _too_large(name))
-        .otherwise(value)
-    )
+    return F.when(readable & value.isNull(), _too_large(name)).otherwise(value)
 
 
 def typed_measure(value: str | Column, data_type: T.DataType, name: str = "measure") -> Column:
