@@ -28,6 +28,7 @@ batch scan and join the harvest once for all eight reports.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,22 @@ def harvest_summary(harvest: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 class HarvestReports:
-    """Totals and reports over one set of harvest and price data."""
+    """Totals and reports over one set of harvest and price data.
 
-    def __init__(self, volume_rows: DataFrame, volume: str, revenue_rows=None, revenue: str = "revenue"):
+    ``volume_rows`` carry the weight column ``volume`` with ``date`` (or
+    ``month``), ``gatherer`` and ``fruit``; ``revenue_rows`` builds, when a
+    revenue total is first asked for, rows carrying the ``revenue`` column.
+    Use :meth:`from_inputs` or :meth:`from_summary` rather than the
+    constructor.
+    """
+
+    def __init__(
+        self,
+        volume_rows: DataFrame,
+        volume: str,
+        revenue_rows: Callable[[], DataFrame] | None = None,
+        revenue: str = "revenue",
+    ):
         self._volume_rows = volume_rows
         self._volume = volume
         self._revenue_source = revenue_rows
@@ -117,6 +131,8 @@ class HarvestReports:
 
     @cached_property
     def _revenue_rows(self) -> DataFrame:
+        if self._revenue_source is None:
+            raise ValueError("these reports were built without prices; revenue totals need them")
         return self._revenue_source()
 
     # Totals.

@@ -17,12 +17,17 @@ from pyspark.sql import SparkSession
 
 # Settings a harvest reporting job is meant to run with. Adaptive execution
 # re-plans joins and shuffles from run-time sizes and splits skewed
-# partitions; the time zone pins the month of timestamp inputs.
+# partitions; the time zone pins the month of timestamp inputs; RocksDB keeps
+# streaming state off the JVM heap, so running totals for many gatherers do
+# not press on executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
