@@ -20,8 +20,8 @@ results. The eight reports are small jobs over that summary; they are
 submitted together from separate driver threads so that they share the
 cluster instead of queueing one after another.
 
-Run it with ``spark-submit -m pomona.plans.batch`` or
-``python -m pomona.plans.batch --harvest H --prices P --output ROOT``.
+Run it with ``spark-submit --py-files pomona.zip pomona/plans/batch.py
+--harvest H --prices P --output ROOT`` or ``python -m pomona.plans.batch ...``.
 """
 
 from __future__ import annotations
