@@ -59,7 +59,7 @@ def rank_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.rank_filter(ranked, "rank")
 
 
-# Reference SQL (DuckDB) over views named ``harvest`` and ``prices``.
+# DuckDB SQL stating what each query returns, over views named ``harvest`` and ``prices``.
 
 _VOLUME = f"({GATHERER_VOLUME_BY_MONTH_SQL}) totals"
 _PICK = "SELECT month, gatherer, total_volume_collected_by_gatherer FROM (SELECT *, row_number() OVER ({w}) AS pos FROM {src}) r WHERE pos = 1"

@@ -92,7 +92,7 @@ def unpriced_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpriced_weight(load_harvest(spark, tables_dir), load_prices(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over views named ``harvest`` and ``prices``.
+# DuckDB SQL stating what each query returns, over views named ``harvest`` and ``prices``.
 
 PRICE_CONFLICTS_SQL = """
 WITH p AS (SELECT fruit, date, CAST(price AS DECIMAL(18,6)) AS price FROM prices

@@ -254,7 +254,7 @@ def best_revenue_gatherer_overall(spark: SparkSession, tables_dir: str) -> DataF
     return _from_tables(spark, tables_dir).best_revenue_gatherer_overall()
 
 
-# Reference SQL (DuckDB) stating what each total and report returns, over
+# DuckDB SQL stating what each total and report returns, over
 # views named ``harvest`` and ``prices``. Widening the amount to
 # DECIMAL(19,6) makes DuckDB multiply in 128 bits.
 

@@ -46,7 +46,7 @@ def round_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_harvest(spark, tables_dir).withColumn("amount_rounded", rounded("amount"))
 
 
-# Reference SQL (DuckDB) over views named ``harvest`` and ``prices``.
+# DuckDB SQL stating what each query returns, over views named ``harvest`` and ``prices``.
 
 PROJECT_COLUMNS_SQL = "SELECT gatherer, date, fruit, amount FROM harvest"
 
