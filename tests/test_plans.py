@@ -87,3 +87,17 @@ def test_large_price_side_is_shuffled_not_broadcast(spark, threshold):
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_batch_summary_scans_each_input_once(spark, scratch):
+    from pomona.plans.reports import harvest_summary
+    from pomona.sources.csv import harvest_source, prices_source
+    from tests.fixtures import write_delivery
+
+    harvest_path, prices_path, _ = write_delivery(scratch, "basic")
+    plan = _formatted(harvest_summary(harvest_source(spark, harvest_path), prices_source(spark, prices_path)))
+    scans = [line for line in plan.splitlines() if line.startswith("(") and ") Scan csv" in line]
+    assert len(scans) == 2
+    assert plan.count("harvest.csv]") == 1 and plan.count("prices.csv]") == 1
+    assert "BroadcastHashJoin LeftOuter" in plan
+    assert "SortMergeJoin" not in plan
