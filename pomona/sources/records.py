@@ -37,18 +37,30 @@ class MissingColumnError(ValueError):
         )
 
 
+def _case_sensitive(df: DataFrame) -> bool:
+    return str(df.sparkSession.conf.get("spark.sql.caseSensitive", "false")).lower() == "true"
+
+
 def require_columns(df: DataFrame, names: Sequence[str]) -> None:
-    """Raise :class:`MissingColumnError` unless ``df`` has every named column."""
-    present = set(df.columns)
-    missing = [n for n in names if n not in present]
+    """Raise :class:`MissingColumnError` unless ``df`` has every named column.
+
+    Names match the way Spark resolves them: ignoring case unless
+    ``spark.sql.caseSensitive`` is set.
+    """
+    if _case_sensitive(df):
+        present = set(df.columns)
+        missing = [n for n in names if n not in present]
+    else:
+        present = {c.lower() for c in df.columns}
+        missing = [n for n in names if n.lower() not in present]
     if missing:
         raise MissingColumnError(missing, df.columns)
 
 
 def project_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order; every row stays."""
+    """Keep the named columns in the given order, under those names; every row stays."""
     require_columns(df, names)
-    return df.select(*names)
+    return df.select(*[F.col(n).alias(n) for n in names])
 
 
 def harvest_records(df: DataFrame) -> DataFrame:
@@ -57,13 +69,13 @@ def harvest_records(df: DataFrame) -> DataFrame:
     ``amount`` becomes ``decimal(18,6)``; text amounts are parsed, unreadable
     ones become NULL.
     """
-    require_columns(df, HARVEST_COLUMNS)
+    df = project_columns(df, HARVEST_COLUMNS)
     return df.select("gatherer", "date", "fruit", measure_of(df, "amount").alias("amount"))
 
 
 def price_records(df: DataFrame) -> DataFrame:
     """Any price-shaped DataFrame as ``(fruit, date, price)`` with a decimal price."""
-    require_columns(df, PRICE_COLUMNS)
+    df = project_columns(df, PRICE_COLUMNS)
     return df.select("fruit", "date", measure_of(df, "price").alias("price"))
 
 

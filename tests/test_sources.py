@@ -59,6 +59,13 @@ def test_sources_pick_columns_by_name(spark, scratch):
     assert prices.columns == ["fruit", "date", "price"]
 
 
+def test_header_names_match_ignoring_case(spark, scratch):
+    path = _write(scratch, "h.csv", "Gatherer,DATE,fruit,Amount\nAda,2024-01-05,apple,2\n")
+    df = harvest_source(spark, path)
+    assert df.columns == ["gatherer", "date", "fruit", "amount"]
+    assert df.count() == 1
+
+
 def test_sources_name_a_missing_column(spark, scratch):
     path = _write(scratch, "h.csv", "gatherer,date,fruit\nAda,2024-01-05,apple\n")
     with pytest.raises(MissingColumnError, match="'amount'"):
