@@ -6,6 +6,9 @@
 * :func:`unpriced_harvest`: weight per month and fruit that matches no price
   (a day without a market price, an off-spelt fruit, a NULL key). This weight
   counts toward the weight reports but earns no revenue.
+* :func:`fruit_spelling_variants`: fruit names that are one name spelt more
+  than one way (case, surrounding spaces, Unicode form). Such harvests never
+  meet the prices of the usual spelling.
 
 Both aggregate each input on its own before combining (map-side partial sums,
 so hot keys shuffle one partial row per task). The price side is broadcast
@@ -14,8 +17,12 @@ only when its size is proven small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pomona.functions.scalars import bucket_month_text, month_bucket, round_total
 from pomona.operators.broadcast import broadcast_if_small
@@ -82,6 +89,59 @@ def unpriced_weight(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+# Characters dropped from either end of a name when comparing spellings:
+# ASCII white space and the no-break and ideographic spaces.
+NAME_SPACES = " \t\n\x0b\f\r\u00a0\u2007\u202f\u3000"
+
+
+@F.pandas_udf(T.StringType())
+def composed(names: pd.Series) -> pd.Series:
+    """Unicode NFC form of each name (composed accents), which Spark SQL has no function for."""
+    return names.map(lambda name: None if name is None else unicodedata.normalize("NFC", name))
+
+
+def spelling_key(name: str | F.Column) -> F.Column:
+    """The name in composed Unicode form, without surrounding spaces, in lower case."""
+    column = F.col(name) if isinstance(name, str) else name
+    return F.lower(F.btrim(composed(column), F.lit(NAME_SPACES)))
+
+
+def spelling_variants(harvest: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every spelling of a fruit whose name is spelt more than one way.
+
+    Columns: ``fruit_key`` (the shared name, see :func:`spelling_key`),
+    ``fruit`` (one spelling as stored), ``harvest_rows``, ``harvest_weight``
+    (rounded total, NULL without harvests or with only NULL amounts) and
+    ``price_rows``. Rows are counted per spelling in each table before the
+    names are compared, so the Unicode step runs once per distinct name,
+    never per record.
+    """
+    harvested = (
+        harvest.where(F.col("fruit").isNotNull())
+        .groupBy("fruit")
+        .agg(F.count(F.lit(1)).alias("harvest_rows"), F.sum("amount").alias("weight"))
+    )
+    priced = prices.where(F.col("fruit").isNotNull()).groupBy("fruit").agg(F.count(F.lit(1)).alias("price_rows"))
+    names = harvested.join(priced, "fruit", "full_outer").withColumn("fruit_key", spelling_key("fruit"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("fruit_key"))
+    return (
+        names.withColumn("spellings", spellings)
+        .where(F.col("spellings") > 1)
+        .select(
+            "fruit_key",
+            "fruit",
+            F.coalesce(F.col("harvest_rows"), F.lit(0)).alias("harvest_rows"),
+            round_total("weight").alias("harvest_weight"),
+            F.coalesce(F.col("price_rows"), F.lit(0)).alias("price_rows"),
+        )
+    )
+
+
+def fruit_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants of fruit names across the ``harvest`` and ``prices`` tables."""
+    return spelling_variants(load_harvest(spark, tables_dir), load_prices(spark, tables_dir))
+
+
 def price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price conflicts of the ``harvest`` and ``prices`` tables of a tables folder."""
     return conflicting_prices(load_harvest(spark, tables_dir), load_prices(spark, tables_dir))
@@ -117,3 +177,21 @@ SELECT month, fruit, count(*) AS unpriced_rows, CAST(round(sum(amount), 2) AS DO
 FROM h WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.fruit = h.fruit AND k.date = h.date)
 GROUP BY month, fruit
 """
+
+_KEY_SQL = (
+    "lower(regexp_replace(nfc_normalize(fruit), "
+    "'^[ \\t\\n\\x{000B}\\f\\r\\x{00A0}\\x{2007}\\x{202F}\\x{3000}]+|"
+    "[ \\t\\n\\x{000B}\\f\\r\\x{00A0}\\x{2007}\\x{202F}\\x{3000}]+$', '', 'g'))"
+)
+
+FRUIT_SPELLING_VARIANTS_SQL = f"""
+WITH h AS (SELECT fruit, count(*) AS harvest_rows, sum(CAST(amount AS DECIMAL(18,6))) AS weight
+           FROM harvest WHERE fruit IS NOT NULL GROUP BY fruit),
+p AS (SELECT fruit, count(*) AS price_rows FROM prices WHERE fruit IS NOT NULL GROUP BY fruit),
+n AS (SELECT coalesce(h.fruit, p.fruit) AS fruit, h.harvest_rows, h.weight, p.price_rows
+      FROM h FULL OUTER JOIN p ON h.fruit = p.fruit),
+k AS (SELECT *, {_KEY_SQL} AS fruit_key FROM n)
+SELECT fruit_key, fruit, coalesce(harvest_rows, 0) AS harvest_rows,
+       CAST(round(weight, 2) AS DOUBLE) AS harvest_weight, coalesce(price_rows, 0) AS price_rows
+FROM k WHERE fruit_key IN (SELECT fruit_key FROM k GROUP BY fruit_key HAVING count(*) > 1)
+"""
