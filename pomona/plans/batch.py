@@ -27,6 +27,7 @@ Run it with ``spark-submit --py-files pomona.zip pomona/plans/batch.py
 from __future__ import annotations
 
 import argparse
+import logging
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,8 @@ from pomona.session import RECOMMENDED_CONF
 from pomona.sinks.files import csv_sink, parquet_sink, report_path, table_sink
 from pomona.sources.csv import harvest_source, prices_source, read_text_csv
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("csv", "parquet", "table")
 
 # Columns of each report, in written order; the last one is the report's total.
@@ -102,7 +105,9 @@ def write_reports(
 
         with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
             futures = {name: pool.submit(write, name) for name in frames}
-        return {name: future.result() for name, future in futures.items()}
+        written = {name: future.result() for name, future in futures.items()}
+        log.info("report run %s wrote %d report(s) as %s", run_id, len(written), fmt)
+        return written
     finally:
         summary.unpersist()
 
@@ -180,6 +185,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--num-files", type=int, help="files per report write")
     parser.add_argument("--table-prefix", default="", help="table name prefix (table output)")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     run_id = args.run_id or new_run_id()
     builder = SparkSession.builder.appName("harvest-reports")
     for key, value in RECOMMENDED_CONF.items():

@@ -16,10 +16,14 @@ spellings, and rows join only on identical date text.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pomona.sources.records import harvest_records, price_records
 
+log = logging.getLogger(__name__)
+
 # Standard CSV quoting: a cell holding a comma or a quote is quoted, and a
 # quote inside it is doubled. Cells must not hold line breaks, which keeps
 # every file splittable across tasks.
@@ -29,18 +33,29 @@ CSV_QUOTING = {"quote": '"', "escape": '"'}
 def csv_scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV with a header, taking column types from the cells.
 
-    A missing path raises Spark's ``AnalysisException``. Short rows are
-    padded with NULL and surplus fields dropped.
+    A missing path raises Spark's ``AnalysisException``, after logging which
+    path failed. Short rows are padded with NULL and surplus fields dropped.
     """
-    return spark.read.options(header="true", inferSchema="true", **CSV_QUOTING).options(**options).csv(path)
+    try:
+        df = spark.read.options(header="true", inferSchema="true", **CSV_QUOTING).options(**options).csv(path)
+    except Exception:
+        log.error("could not load CSV from %s", path)
+        raise
+    log.info("loaded CSV from %s", path)
+    return df
 
 
 def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV with a header, every column as text exactly as stored.
 
-    An empty cell is NULL. White space inside a cell is kept.
+    An empty cell is NULL. White space inside a cell is kept. A path that
+    cannot be read is logged and the error raised.
     """
-    return spark.read.options(header="true", **CSV_QUOTING).options(**options).csv(path)
+    try:
+        return spark.read.options(header="true", **CSV_QUOTING).options(**options).csv(path)
+    except Exception:
+        log.error("could not load CSV from %s", path)
+        raise
 
 
 def harvest_source(spark: SparkSession, path: str) -> DataFrame:

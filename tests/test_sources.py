@@ -121,3 +121,10 @@ def test_table_loaders_cast_measures_to_decimal(spark):
     folder = tables("sf0.001")
     assert load_harvest(spark, folder).schema["amount"].dataType == T.DecimalType(18, 6)
     assert load_prices(spark, folder).schema["price"].dataType == T.DecimalType(18, 6)
+
+
+def test_csv_scan_logs_a_failed_load(spark, scratch, caplog):
+    with caplog.at_level("ERROR", logger="pomona.sources.csv"):
+        with pytest.raises(AnalysisException):
+            csv_scan(spark, f"{scratch}/missing.csv")
+    assert "could not load CSV" in caplog.text
