@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pomona.functions.measures import measure_of
 
@@ -79,17 +80,25 @@ def price_records(df: DataFrame) -> DataFrame:
     return df.select("fruit", "date", measure_of(df, "price").alias("price"))
 
 
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
+
+
 def same_date_type(harvest: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Make the two ``date`` columns comparable.
 
-    Typed dates compare as dates and text dates as exact text. When one side
-    is text and the other typed, both are compared as text, so a typed date
-    matches only its ISO spelling.
+    Typed dates compare as dates and text dates as exact text. A date meets a
+    timestamp as midnight of that day, as in Spark's own comparison. When one
+    side is text and the other typed, both are compared as text, so a typed
+    date matches only its ISO spelling.
     """
     h_type = harvest.schema["date"].dataType
     p_type = prices.schema["date"].dataType
     if h_type == p_type:
         return harvest, prices
+    if isinstance(h_type, T.DateType) and isinstance(p_type, _TIME_TYPES):
+        return harvest.withColumn("date", F.col("date").cast(p_type)), prices
+    if isinstance(p_type, T.DateType) and isinstance(h_type, _TIME_TYPES):
+        return harvest, prices.withColumn("date", F.col("date").cast(h_type))
     return (
         harvest.withColumn("date", F.col("date").cast("string")),
         prices.withColumn("date", F.col("date").cast("string")),

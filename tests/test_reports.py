@@ -92,3 +92,18 @@ def test_reports_match_brute_force(spark, harvest, prices):
                 assert got == sorted(want[name], key=repr), name
             else:
                 assert got == want[name], name
+
+
+def test_dates_of_different_types_meet_as_spark_compares_them(spark):
+    harvest = harvest_records(
+        spark.createDataFrame(
+            [("Ada", dt.datetime(2024, 1, 5, 0, 0), "apple", 2.0), ("Bo", dt.datetime(2024, 1, 5, 9, 30), "apple", 3.0)],
+            "gatherer string, date timestamp_ntz, fruit string, amount double",
+        )
+    )
+    typed = price_records(spark.createDataFrame([("apple", dt.date(2024, 1, 5), 1.5)], "fruit string, date date, price double"))
+    text = price_records(spark.createDataFrame([("apple", "2024-01-05", "1.5")], "fruit string, date string, price string"))
+    built = HarvestReports.from_inputs(harvest, typed)
+    assert _rows(built.gatherer_revenue_by_month()) == [("2024-01", "Ada", 3.0)]
+    assert _rows(built.best_gatherer_per_month()) == [("2024-01", "Bo", 3.0)]
+    assert HarvestReports.from_inputs(harvest, text).gatherer_revenue_by_month().count() == 0
