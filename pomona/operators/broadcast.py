@@ -65,10 +65,15 @@ def size_bound(df: DataFrame, max_rows: int) -> tuple[int, int]:
 def broadcast_if_small(
     df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int | None = None
 ) -> DataFrame:
-    """``F.broadcast(df)`` when its measured size is within the bound, else ``df``."""
+    """``F.broadcast(df)`` when its measured size is within the bound, else ``df``.
+
+    Every row counts at least ``_ROW_OVERHEAD`` bytes, so no more rows than
+    the byte limit allows are read from any partition.
+    """
     limit = max_bytes if max_bytes is not None else _threshold(df)
     if limit <= 0:
         return df
+    max_rows = min(max_rows, limit // _ROW_OVERHEAD)
     rows, size = size_bound(df, max_rows)
     if rows <= max_rows and size <= limit:
         return F.broadcast(df)
