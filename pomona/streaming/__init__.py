@@ -1,0 +1,25 @@
+"""Running totals and monthly leaders kept up to date as harvest files stream in."""
+
+from pomona.streaming.harvest_stream import (
+    HARVEST_SCHEMA,
+    complete_versions,
+    current_leaders,
+    current_totals,
+    read_harvest_stream,
+    revenue_by_month,
+    start_leader_board,
+    start_running_totals,
+    volume_by_month,
+)
+
+__all__ = [
+    "HARVEST_SCHEMA",
+    "complete_versions",
+    "current_leaders",
+    "current_totals",
+    "read_harvest_stream",
+    "revenue_by_month",
+    "start_leader_board",
+    "start_running_totals",
+    "volume_by_month",
+]
