@@ -37,6 +37,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pomona.plans.audit import quarantine_unreadable
 from pomona.plans.reports import REPORT_NAMES, HarvestReports, harvest_summary
 from pomona.session import RECOMMENDED_CONF
 from pomona.sinks.files import csv_sink, parquet_sink, report_path, table_sink
@@ -122,9 +123,17 @@ def run_report_batch(
     num_files: int | None = None,
     table_prefix: str = "",
     reports: Sequence[str] = REPORT_NAMES,
+    quarantine_path: str | None = None,
 ) -> dict[str, str]:
-    """Read the two CSV deliveries and write the reports; see :func:`write_reports`."""
+    """Read the two CSV deliveries and write the reports; see :func:`write_reports`.
+
+    With ``quarantine_path``, rows whose measure cell cannot be read are first
+    written there (see :mod:`pomona.plans.audit`); the reports still count
+    them, with a NULL measure.
+    """
     run_id = str(run_id) if run_id is not None else new_run_id()
+    if quarantine_path:
+        quarantine_unreadable(read_text_csv(spark, harvest_path), read_text_csv(spark, prices_path), quarantine_path)
     return write_reports(
         harvest_source(spark, harvest_path),
         prices_source(spark, prices_path),
@@ -184,6 +193,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--format", default="csv", choices=FORMATS)
     parser.add_argument("--num-files", type=int, help="files per report write")
     parser.add_argument("--table-prefix", default="", help="table name prefix (table output)")
+    parser.add_argument("--quarantine", help="folder for raw rows with unreadable measures")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     run_id = args.run_id or new_run_id()
@@ -192,7 +202,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     written = run_report_batch(
-        spark, args.harvest, args.prices, args.output, run_id, args.format, args.num_files, args.table_prefix
+        spark,
+        args.harvest,
+        args.prices,
+        args.output,
+        run_id,
+        args.format,
+        args.num_files,
+        args.table_prefix,
+        quarantine_path=args.quarantine,
     )
     for name, where in written.items():
         print(f"{name}\t{where}")

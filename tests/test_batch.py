@@ -104,3 +104,17 @@ def test_command_line_entry(spark, scratch, capsys):
     printed = capsys.readouterr().out.strip().splitlines()
     assert [line.split("\t")[0] for line in printed] == list(REPORT_NAMES)
     assert read_reports(spark, f"{scratch}/cli", "7").count() == 14
+
+
+def test_batch_can_quarantine_unreadable_rows_first(spark, scratch):
+    harvest_path, prices_path, expected = write_delivery(scratch, "basic")
+    # A made-up unreadable weight on an extra row.
+    with open(harvest_path, "a") as fh:
+        fh.write("Dee,2024-01-05,apple,12kg\n")
+    run_report_batch(spark, harvest_path, prices_path, f"{scratch}/out", "5", quarantine_path=f"{scratch}/quarantine")
+    flagged = [tuple(r) for r in spark.read.parquet(f"{scratch}/quarantine").collect()]
+    assert flagged == [("harvest_text", "Dee", "2024-01-05", "apple", "12kg")]
+    back = [tuple(r) for r in read_reports(spark, f"{scratch}/out", "5").collect()]
+    # The row stays in the reports with a NULL weight: one more speciality row.
+    assert len(back) == 15
+    assert ("gatherer_speciality", None, "Dee", "apple", None) in back
