@@ -184,6 +184,22 @@ def read_reports(
     return reduce(DataFrame.unionByName, parts)
 
 
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Report rows that differ between two runs, as read by :func:`read_reports`.
+
+    Columns: ``change`` (``only_old`` or ``only_new``) followed by ``report,
+    month, gatherer, fruit, value``. A winner or total that changed shows as
+    one row of each kind; a group that appeared or disappeared as one row.
+    The comparison is an exact multiset difference, so a row present twice
+    in one run and once in the other is listed once.
+    """
+    columns = ["report", "month", "gatherer", "fruit", "value"]
+    old, new = old.select(*columns), new.select(*columns)
+    gone = old.exceptAll(new).select(F.lit("only_old").alias("change"), *columns)
+    came = new.exceptAll(old).select(F.lit("only_new").alias("change"), *columns)
+    return gone.unionByName(came)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write the eight harvest reports under one run id.")
     parser.add_argument("--harvest", required=True, help="harvest CSV file or folder")

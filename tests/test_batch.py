@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from pomona.plans.batch import main, read_reports, run_report_batch
+from pomona.plans.batch import main, read_reports, report_changes, run_report_batch
 from pomona.plans.reports import REPORT_NAMES, HarvestReports
 from pomona.sources.csv import harvest_source, prices_source
 from tests.fixtures import write_delivery
@@ -118,3 +118,28 @@ def test_batch_can_quarantine_unreadable_rows_first(spark, scratch):
     # The row stays in the reports with a NULL weight: one more speciality row.
     assert len(back) == 15
     assert ("gatherer_speciality", None, "Dee", "apple", None) in back
+
+
+def test_report_changes_between_two_runs(spark, scratch):
+    harvest_path, prices_path, _ = write_delivery(scratch, "basic")
+    run_report_batch(spark, harvest_path, prices_path, f"{scratch}/out", "1")
+    # A made-up correction: pear on 2024-02-02 cost 1.00, not 3.00.
+    corrected = f"{scratch}/corrected.csv"
+    with open(prices_path) as src, open(corrected, "w") as dst:
+        dst.write(src.read().replace("pear,2024-02-02,3.00", "pear,2024-02-02,1.00"))
+    run_report_batch(spark, harvest_path, corrected, f"{scratch}/out", "2")
+    changes = report_changes(read_reports(spark, f"{scratch}/out", "1"), read_reports(spark, f"{scratch}/out", "2"))
+    got = sorted(map(tuple, changes.collect()), key=repr)
+    assert got == sorted(
+        [
+            ("only_old", "best_earning_fruit_by_month", "2024-02", None, "pear", 24.0),
+            ("only_new", "best_earning_fruit_by_month", "2024-02", None, "cherry", 21.0),
+            ("only_old", "least_earning_fruit_by_month", "2024-02", None, "apple", 12.0),
+            ("only_new", "least_earning_fruit_by_month", "2024-02", None, "pear", 8.0),
+            ("only_old", "best_revenue_gatherer_per_month", "2024-02", "Cy", None, 39.0),
+            ("only_new", "best_revenue_gatherer_per_month", "2024-02", "Cy", None, 23.0),
+            ("only_old", "least_earning_fruit_overall", None, None, "apple", 31.48),
+            ("only_new", "least_earning_fruit_overall", None, None, "pear", 16.0),
+        ],
+        key=repr,
+    )
