@@ -47,6 +47,18 @@ def revenue_facts(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     return priced_lines(harvest, prices).withColumn("month", month_key("date"))
 
 
+def exact_price_sum(total: str | F.Column) -> F.Column:
+    """A key's summed prices as ``decimal(19,6)``, so that an amount times it stays exact.
+
+    A sum of 1e13 or more raises an error instead of losing digits.
+    """
+    column = F.col(total) if isinstance(total, str) else total
+    return F.when(
+        F.abs(column) >= F.lit(10 * MEASURE_LIMIT),
+        F.raise_error(F.lit("prices of one fruit and day add up to 1e13 or more")),
+    ).otherwise(column.cast(PRICE_SUM_TYPE))
+
+
 def daily_price_sums(prices: DataFrame) -> DataFrame:
     """One row per priced ``(date, fruit)``: the sum of its prices and how many there are.
 
@@ -60,11 +72,7 @@ def daily_price_sums(prices: DataFrame) -> DataFrame:
         .groupBy("date", "fruit")
         .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("price_rows"))
     )
-    guarded = F.when(
-        F.abs(F.col("price_sum")) >= F.lit(10 * MEASURE_LIMIT),
-        F.raise_error(F.lit("prices of one fruit and day add up to 1e13 or more")),
-    ).otherwise(F.col("price_sum").cast(PRICE_SUM_TYPE))
-    return sums.select("date", "fruit", guarded.alias("price_sum"), "price_rows")
+    return sums.select("date", "fruit", exact_price_sum("price_sum").alias("price_sum"), "price_rows")
 
 
 def harvest_with_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@
   than one way (case, surrounding spaces, Unicode form). Such harvests never
   meet the prices of the usual spelling.
 
-Both aggregate each input on its own before combining (map-side partial sums,
-so hot keys shuffle one partial row per task). The price side is broadcast
-only when its size is proven small.
+Each aggregates its inputs before combining them (map-side partial sums, so
+hot keys shuffle one partial row per task). The price side is broadcast only
+when its size is proven small.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from pomona.functions.scalars import bucket_month_text, month_bucket, round_total
 from pomona.operators.broadcast import broadcast_if_small
-from pomona.operators.join import JOIN_KEYS
+from pomona.operators.join import JOIN_KEYS, exact_price_sum
 from pomona.sources.records import same_date_type
 from pomona.sources.tables import load_harvest, load_prices
 
@@ -49,13 +49,17 @@ def conflicting_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
             F.countDistinct("price").alias("distinct_prices"),
             F.min("price").alias("lowest_price"),
             F.max("price").alias("highest_price"),
-            F.sum("price").alias("price_sum"),
+            exact_price_sum(F.sum("price")).alias("price_sum"),
         )
         .where(F.col("price_rows") > 1)
     )
-    side = broadcast_if_small(conflicts)
-    on_keys = harvest.select("date", "fruit", "amount").join(side.select(*JOIN_KEYS), JOIN_KEYS, "left_semi")
-    weights = on_keys.groupBy("date", "fruit").agg(F.sum("amount").alias("weight"))
+    # Each harvest row on a conflicting key earns its amount times the key's
+    # summed prices, exactly as the reports count it.
+    side = broadcast_if_small(conflicts.select(*JOIN_KEYS, "price_sum"))
+    paired = harvest.select("date", "fruit", "amount").join(side, JOIN_KEYS, "inner")
+    weights = paired.groupBy("date", "fruit").agg(
+        F.sum("amount").alias("weight"), F.sum(F.col("amount") * F.col("price_sum")).alias("revenue")
+    )
     return conflicts.join(weights, JOIN_KEYS, "left").select(
         "fruit",
         "date",
@@ -64,7 +68,7 @@ def conflicting_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("lowest_price").cast("double").alias("lowest_price"),
         F.col("highest_price").cast("double").alias("highest_price"),
         round_total("weight").alias("harvest_weight"),
-        round_total(F.col("weight") * F.col("price_sum").cast("decimal(19,6)")).alias("counted_revenue"),
+        round_total("revenue").alias("counted_revenue"),
     )
 
 
@@ -160,12 +164,13 @@ WITH p AS (SELECT fruit, date, CAST(price AS DECIMAL(18,6)) AS price FROM prices
 c AS (SELECT fruit, date, count(*) AS price_rows, count(DISTINCT price) AS distinct_prices,
              min(price) AS lowest_price, max(price) AS highest_price, sum(price) AS price_sum
       FROM p GROUP BY fruit, date HAVING count(*) > 1),
-w AS (SELECT h.fruit, h.date, sum(CAST(h.amount AS DECIMAL(18,6))) AS weight
+w AS (SELECT h.fruit, h.date, sum(CAST(h.amount AS DECIMAL(18,6))) AS weight,
+             sum(CAST(h.amount AS DECIMAL(18,6)) * CAST(c.price_sum AS DECIMAL(19,6))) AS revenue
       FROM harvest h JOIN c ON h.fruit = c.fruit AND h.date = c.date GROUP BY h.fruit, h.date)
 SELECT c.fruit, c.date, c.price_rows, c.distinct_prices,
        CAST(c.lowest_price AS DOUBLE) AS lowest_price, CAST(c.highest_price AS DOUBLE) AS highest_price,
        CAST(round(w.weight, 2) AS DOUBLE) AS harvest_weight,
-       CAST(round(w.weight * c.price_sum, 2) AS DOUBLE) AS counted_revenue
+       CAST(round(w.revenue, 2) AS DOUBLE) AS counted_revenue
 FROM c LEFT JOIN w ON c.fruit = w.fruit AND c.date = w.date
 """
 
