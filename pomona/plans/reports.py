@@ -44,6 +44,7 @@ from pomona.operators.ranking import (
     top_per_group,
 )
 from pomona.operators.totals import grouped_total
+from pomona.sources.records import harvest_records, price_records
 from pomona.sources.tables import load_harvest, load_prices
 
 # Output column of each total.
@@ -121,7 +122,12 @@ class HarvestReports:
 
     @classmethod
     def from_inputs(cls, harvest: DataFrame, prices: DataFrame) -> HarvestReports:
-        """Reports straight from ``(gatherer, date, fruit, amount)`` and ``(fruit, date, price)``."""
+        """Reports straight from ``(gatherer, date, fruit, amount)`` and ``(fruit, date, price)``.
+
+        Columns are picked by name and measures made exact ``decimal(18,6)``;
+        inputs that already are (from :mod:`pomona.sources`) pass unchanged.
+        """
+        harvest, prices = harvest_records(harvest), price_records(prices)
         return cls(harvest, "amount", lambda: priced_lines(harvest, prices), "revenue")
 
     @classmethod

@@ -107,3 +107,15 @@ def test_dates_of_different_types_meet_as_spark_compares_them(spark):
     assert _rows(built.gatherer_revenue_by_month()) == [("2024-01", "Ada", 3.0)]
     assert _rows(built.best_gatherer_per_month()) == [("2024-01", "Bo", 3.0)]
     assert HarvestReports.from_inputs(harvest, text).gatherer_revenue_by_month().count() == 0
+
+
+def test_raw_typed_inputs_are_made_exact(spark):
+    # Made-up rows whose double sum is not exact: 0.1 + 0.2 + 0.305 rounds to 0.61 only in decimal.
+    harvest = spark.createDataFrame(
+        [("Ada", dt.date(2024, 1, 1), "apple", 0.1), ("Ada", dt.date(2024, 1, 2), "apple", 0.2),
+         ("Ada", dt.date(2024, 1, 3), "apple", 0.305)],
+        "gatherer string, date date, fruit string, amount double",
+    )
+    prices = spark.createDataFrame([("apple", dt.date(2024, 1, 1), 1.0)], "fruit string, date date, price double")
+    built = HarvestReports.from_inputs(harvest, prices)
+    assert _rows(built.best_gatherer_per_month()) == [("2024-01", "Ada", 0.61)]
