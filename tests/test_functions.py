@@ -1,4 +1,7 @@
-"""Row-level expressions: measure parsing, month keys, revenue and rounding."""
+"""Row-level expressions: measure parsing, month keys, revenue and rounding.
+
+The cells below, unreadable ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

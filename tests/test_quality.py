@@ -1,4 +1,4 @@
-"""Input checks: doubled prices and unpriced weight, on made-up rows."""
+"""Input checks: doubled prices, unpriced weight and spelling variants, on made-up rows."""
 
 from __future__ import annotations
 
