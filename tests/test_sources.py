@@ -1,4 +1,7 @@
-"""CSV and table sources: names, types, odd rows and errors."""
+"""CSV and table sources: names, types, odd rows and errors.
+
+The CSV files written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
