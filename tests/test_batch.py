@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -143,3 +146,17 @@ def test_report_changes_between_two_runs(spark, scratch):
         ],
         key=repr,
     )
+
+
+def test_batch_survives_a_failed_task(scratch):
+    harvest_path, prices_path, _ = write_delivery(scratch, "edge")
+    root = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(filter(None, [str(root), os.environ.get("PYTHONPATH")]))}
+    done = subprocess.run(
+        [sys.executable, str(root / "tests" / "retry_run.py"), harvest_path, prices_path, f"{scratch}/out"],
+        capture_output=True,
+        text=True,
+        timeout=600,
+        env=env,
+    )
+    assert done.stdout.strip().splitlines()[-1] == "same", done.stderr[-2000:]
