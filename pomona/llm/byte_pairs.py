@@ -5,15 +5,19 @@ of documents names its distinct pre-tokens once; these are shuffled by word,
 so that every distinct word of the corpus is encoded in one place and once.
 The ids return to the blocks, where each document is put together again by
 the positions of its words. Decoding looks ids up in the token-byte table.
+
+Words travel packed: a row holds all words of one block and one hash bucket.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pomona.llm.frames import gathered, read_table
+from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose distinct words are gathered, and put back, together. It bounds a task's memory.
@@ -81,65 +85,145 @@ def _encode_long(parts: list[bytes], ranks: dict[bytes, int]) -> list[int]:
     return [ranks[p] for p in parts if p]
 
 
+@cache
+def _classes() -> np.ndarray:
+    """The kind of every code point: 0 white space, 1 letter, 2 number, 3 other."""
+    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    kinds = np.full(0x110000, 3, np.uint8)
+    for kind, pattern in enumerate((r"\p{White_Space}+", r"\p{L}+", r"\p{N}+")):
+        for m in regex.finditer(pattern, everything):
+            first, last = ord(m[0][0]), ord(m[0][-1])
+            kinds[first : last + 1] = kind
+    return kinds
+
+
+def _token_starts(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where SPLIT_PATTERN begins a match, for all texts at once; kind 4 stands between texts."""
+    starts = np.ones(len(kinds), bool)
+    starts[1:] = kinds[1:] != kinds[:-1]
+    # A run of letters, numbers or others takes the space before it. Of longer
+    # white space the last character is cut off.
+    after = np.flatnonzero(starts[1:] & (kinds[1:] != 0) & (kinds[1:] != 4) & (kinds[:-1] == 0)) + 1
+    starts[after - 1] = True
+    starts[after[chars[after - 1] == 0x20]] = False
+    quotes = np.flatnonzero(starts & (chars == 0x27))
+    padded = np.concatenate((chars, np.zeros(3, chars.dtype)))
+    one, two = padded[quotes + 1], padded[quotes + 2]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = np.zeros(len(quotes), bool)
+    for x, y in ("re", "ve", "ll"):
+        long |= (one == ord(x)) & (two == ord(y))
+    starts[quotes[short | long] + 1] = False
+    for found, size in ((quotes[short], 2), (quotes[long], 3)):
+        found = found + size
+        starts[found[found < len(starts)]] = True
+    return starts
+
+
+def split_texts(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into pre-tokens.
+
+    Returns the distinct words, most frequent first, a 64-bit hash of each,
+    the number of every word in the texts, and the n + 1 offsets of the texts.
+    """
+    whole = "\n".join([*texts, ""])
+    chars = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+    between = np.cumsum([len(t) + 1 for t in texts]) - 1
+    kinds = _classes()[chars]
+    kinds[between] = 4
+    starts = np.flatnonzero(_token_starts(chars, kinds))
+    ends = np.append(starts[1:], len(chars))
+    word = kinds[starts] != 4
+    starts, ends = starts[word], ends[word]
+    total = np.zeros(len(chars) + 1, np.uint64)
+    np.cumsum((chars + np.uint64(0x51ED27)) * np.uint64(0xD6E8FEB86659FD93) * powers(BASE, len(chars)), out=total[1:])
+    codes = mixed((total[ends] - total[starts]) * powers(INVERSE, len(chars) + 1)[starts])
+    codes, first, number, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    first = first[order]
+    words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+    return words, codes[order], rank[number], np.searchsorted(starts, np.concatenate(([0], between)))
+
+
 def _split_blocks(batches: Iterator[pa.RecordBatch]):
-    """For each block: its name, rows, distinct words, most frequent first, and each text's words."""
-    find = regex.compile(SPLIT_PATTERN).findall
+    """For each block: its name, a check value, its rows, and what :func:`split_texts` gives."""
     task = TaskContext.get().partitionId()
     for nth, batch in enumerate(gathered(batches, "text", BLOCK_BYTES)):
-        texts = [find(t or "") for t in batch.column("text").to_pylist()]
-        counts = Counter()
-        for t in texts:
-            counts.update(t)
-        distinct = sorted(counts, key=lambda w: (-counts[w], w))
-        check = zlib.crc32("\0".join(distinct).encode())
-        yield (task << 32) | nth, check, batch, distinct, texts
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, check, _, distinct, _ in _split_blocks(batches):
-        n = len(distinct)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, block)), pa.array(np.full(n, check)), pa.array(np.arange(n, dtype=np.int32)), pa.array(distinct, pa.string())],
-            names=["block", "check", "nth", "word"],
-        )
+        split = split_texts([t or "" for t in batch.column("text").to_pylist()])
+        yield (task << 32) | nth, zlib.crc32(split[1]), batch, split
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed planes of their low to high bytes."""
+    return zlib.compress(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.copy(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
+_WORDS = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("check", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())])
+
+
+def _block_words(buckets: int):
+    """Each block's distinct words, one row for those of a bucket of the hash."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, check, _, (words, codes, _, _) in _split_blocks(batches):
+            if not words:
+                continue
+            bucket = (codes % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            present, first = np.unique(bucket[order], return_index=True)
+            rows = []
+            for b, members in zip(present.tolist(), np.split(order, first[1:]), strict=True):
+                listed = json.dumps([words[i] for i in members.tolist()], ensure_ascii=False)
+                rows.append((b, block, check, _pack(np.diff(members, prepend=0)), zlib.compress(listed.encode(), 1)))
+            columns = zip(zip(*rows, strict=True), _WORDS.types, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], schema=_WORDS)
+
+    return gather
 
 
 def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as the numbers of its words, split into a low and a high part that compress well."""
-    for block, check, batch, distinct, texts in _split_blocks(batches):
-        number = {w: i for i, w in enumerate(distinct)}
-        packed = []
-        for t in texts:
-            numbers = np.fromiter(map(number.__getitem__, t), np.uint32, len(t))
-            planes = numbers.view(np.uint8).reshape(-1, 4).T.copy()
-            packed.append(zlib.compress(planes, 1))
+    """Each text as the numbers of its words."""
+    for block, check, batch, (_, _, numbers, offsets) in _split_blocks(batches):
+        packed = [_pack(numbers[a:b]) for a, b in pairwise(offsets.tolist())]
         n = batch.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, block)), pa.array(np.full(n, check)), batch.column("key"), pa.array(packed, pa.binary())],
-            names=["block", "check", "key", "words"],
-        )
+        columns = [pa.array(np.full(n, block)), pa.array(np.full(n, check)), batch.column("key"), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "check", "key", "words"])
 
 
 def _word_encoder(sent):
+    """Encode each distinct word of a bucket once, for all blocks that have it."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, ids = None, b""
+        ranks, last, known = sent.value, None, {}
         for batch in batches:
-            out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:  # equal words are neighbours
-                    last, ids = word, np.array(encode_word(word.encode(), sent.value), np.int32).tobytes()
-                out.append(ids)
-            columns = [*(batch.column(c) for c in ("block", "check", "nth")), pa.array(out, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "check", "nth", "ids"])
+            sizes, ids = [], []
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                if bucket != last:
+                    last, known = bucket, {}
+                found = []
+                for word in json.loads(zlib.decompress(words)):
+                    if word not in known:
+                        known[word] = encode_word(word.encode(), ranks)
+                    found.append(known[word])
+                sizes.append(_pack(np.fromiter(map(len, found), np.uint32, len(found))))
+                ids.append(_pack(np.fromiter(chain.from_iterable(found), np.uint32)))
+            columns = [*(batch.column(c) for c in ("block", "check", "numbers")), pa.array(sizes, pa.binary()), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "check", "numbers", "sizes", "ids"])
 
     return encode
 
 
-def _pick(data: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pick(data: np.ndarray, begin: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chosen pieces of ``data`` one after another, and where each begins and ends."""
-    sizes = np.diff(offsets)[chosen]
-    ends = np.concatenate(([0], np.cumsum(sizes)))
-    return data[np.repeat(offsets[chosen] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+    size = sizes[chosen]
+    ends = np.concatenate(([0], np.cumsum(size)))
+    return data[np.repeat(begin[chosen] - ends[:-1], size) + np.arange(ends[-1])], ends
 
 
 def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
@@ -147,14 +231,15 @@ def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
     checks = {*pc.unique(words["check"]).to_pylist(), *pc.unique(texts["check"]).to_pylist()}
     if len(checks) > 1:
         raise RuntimeError("the documents changed between two reads; write them to a table before encoding")
-    column = words.sort_by("nth")["ids"].combine_chunks().cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    ids = np.frombuffer(column.buffers()[2] or b"", np.int32)
-    numbers = []
-    for packed in texts["words"].to_pylist():
-        planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-        numbers.append(planes.T.copy().view(np.uint32).ravel())
-    flat, ends = _pick(ids, offsets // 4, np.concatenate(numbers).astype(np.int64))
+    # The buckets' words in one list: number, size, and where the ids begin.
+    column = lambda name: [np.zeros(0, np.uint32), *map(_unpack, words[name].to_pylist())]
+    listed = np.concatenate([np.cumsum(x) for x in column("numbers")]).astype(np.int64)
+    sizes = np.concatenate(column("sizes")).astype(np.int64)
+    begin = np.cumsum(sizes) - sizes
+    at = np.empty(len(listed), np.int64)
+    at[listed] = np.arange(len(listed))
+    numbers = [_unpack(x) for x in texts["words"].to_pylist()]
+    flat, ends = _pick(np.concatenate(column("ids")), begin, sizes, at[np.concatenate(numbers)])
     cuts = ends[np.concatenate(([0], np.cumsum([len(n) for n in numbers])))]
     lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat, pa.int32()))
     return pa.table({"key": texts["key"].combine_chunks(), "ids": lists})
@@ -170,11 +255,16 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", t
     """
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
-    words = source.mapInArrow(_block_words, "block long, check long, nth int, word string")
+    session = documents.sparkSession
+    buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
     encoded = (
-        words.repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(_word_encoder(documents.sparkSession.sparkContext.broadcast(ranks)), "block long, check long, nth int, ids binary")
+        source.mapInArrow(_block_words(buckets), "bucket int, block long, check long, numbers binary, words binary")
+        .repartition(buckets, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(
+            _word_encoder(session.sparkContext.broadcast(ranks)),
+            "block long, check long, numbers binary, sizes binary, ids binary",
+        )
     )
     texts = source.mapInArrow(_block_texts, f"block long, check long, key {key_type}, words binary")
     done = encoded.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(_reassemble, f"key {key_type}, ids array<int>")
@@ -191,18 +281,18 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", out: s
         raise ValueError("ranks have to be 0, 1, 2 and so on")
     # The token-byte table has the vocabulary's size, whatever the corpus holds.
     table = encoded.sparkSession.sparkContext.broadcast(
-        (np.frombuffer(b"".join(tokens), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in tokens]))))
+        (np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens]))
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, offsets = table.value
+        data, sizes = table.value
+        begin = np.cumsum(sizes) - sizes
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 lists = batch.column(ids)
-                flat, ends = _pick(data, offsets, np.asarray(lists.flatten()))
-                sizes = np.asarray(pc.fill_null(pc.list_value_length(lists), 0))
-                cuts = ends[np.concatenate(([0], np.cumsum(sizes)))]
+                flat, ends = _pick(data, begin, sizes, np.asarray(lists.flatten()))
+                cuts = ends[np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0))))]
                 column = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(flat)])
                 yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, out])
 

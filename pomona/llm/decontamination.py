@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm.frames import gathered, read_table, text_bytes
+from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table, text_bytes
 
 #: Words of a benchmark item that have to occur together to count; a shorter item counts as a whole.
 WINDOW = 10
@@ -37,15 +37,6 @@ for _span in (range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100)):
 _WORD_BYTE[0x41:0x5B] = range(0x61, 0x7B)
 
 _BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
 
 def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit code for each word of all texts, and the n + 1 word offsets of the rows."""
@@ -59,10 +50,9 @@ def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[value] * _powers(_BASE, n), out=total[1:])
-    codes = (total[ends] - total[starts]) * _powers(_INVERSE, n + 1)[starts]
-    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ (codes >> np.uint64(32)), np.searchsorted(starts, offsets)
+    np.cumsum(_BYTE_CODE[value] * powers(BASE, n), out=total[1:])
+    codes = mixed((total[ends] - total[starts]) * powers(INVERSE, n + 1)[starts])
+    return codes, np.searchsorted(starts, offsets)
 
 
 def _sort_keys(codes: np.ndarray) -> np.ndarray:

@@ -62,3 +62,26 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or starts[-1] == starts[0]:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
     return np.frombuffer(data, dtype=np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+#: Base of the polynomial codes of byte and character runs, modulo 2^64, and its inverse.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2^64.
+
+    With ``total`` the running sum of ``value * powers(BASE, n)``, the code of
+    a run from a to b is ``(total[b] - total[a]) * powers(INVERSE, n + 1)[a]``,
+    wherever the run stands.
+    """
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def mixed(codes: np.ndarray) -> np.ndarray:
+    """Spread the low bits of 64-bit codes over all bits; distinct codes stay distinct."""
+    codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ (codes >> np.uint64(32))

@@ -32,3 +32,13 @@ def test_empty_table(spark, ranks):
     assert bp.decode(bp.encode(docs, ranks), ranks).count() == 0
     only = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert [tuple(r)[:2] for r in bp.decode(bp.encode(only, ranks), ranks).collect()] == [(1, [])]
+
+
+def test_split_like_the_pattern():
+    rng = random.Random(8)
+    alphabet = ["a", "s", "t", "re", "ll", "'", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "1", "²", "é", "́", "!", "_", "᠎", "Ⅷ"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    words, _, numbers, offsets = bp.split_texts(texts)
+    own = bp.regex.compile(bp.SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"(?!\S)", r"(?!\P{White_Space})"))
+    for i, text in enumerate(texts):
+        assert [words[k] for k in numbers[offsets[i] : offsets[i + 1]]] == own.findall(text), text
