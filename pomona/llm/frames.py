@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from pomona.session import new_work_folder
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table called ``name`` in ``tables_dir``."""
@@ -85,3 +87,10 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     """Spread the low bits of 64-bit codes over all bits; distinct codes stay distinct."""
     codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return codes ^ (codes >> np.uint64(32))
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written to the session's shared work folder and read back, which cuts its lineage."""
+    path = new_work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
