@@ -170,9 +170,13 @@ def train(texts: list[str], labels: list[str], rounds: int = 4) -> Model:
 def fit(documents: DataFrame, text: str = "text", language: str = "lang") -> Model:
     """Learn from up to TEXTS_PER_LANGUAGE labelled texts of each language, chosen by a hash of their content."""
     labelled = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
+    # One count for each language. With the counts, few more rows than needed are shuffled.
+    counts = labelled.groupBy(F.col(language).alias("lang")).count().collect()
+    share = F.lit(0.0)
+    for lang, count in counts:
+        share = F.when(F.col("lang") == lang, F.lit(2.0 * TEXTS_PER_LANGUAGE / count)).otherwise(share)
     labelled = labelled.select(F.substring(text, 1, CHARS_PER_TEXT).alias("text"), F.col(language).alias("lang"))
-    labelled = labelled.withColumn("pick", F.xxhash64("text"))
-    # The limit holds in each task already, before rows of one language meet.
+    labelled = labelled.withColumn("pick", F.xxhash64("text")).where(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     rows = labelled.withColumn("nth", nth).where(F.col("nth") <= TEXTS_PER_LANGUAGE).select("text", "lang").collect()
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
