@@ -25,7 +25,7 @@ from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 LENGTH, ANCHOR = 100, 16
 #: Text whose suffixes are sorted together. It bounds a task's memory.
 BLOCK_BYTES = 4_000_000
-_CODEC = pa.Codec("zstd", 1)
+_CODEC = pa.Codec("zstd", 4)
 _LAST = np.iinfo(np.int64).max
 
 
@@ -279,7 +279,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     ``key`` is a long, and ``length`` is over ANCHOR and up to 127.
     """
     source = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (
         source.mapInArrow(_runs(parts, length), "part int, block long, run binary, copies binary")
         .repartition(parts, "part")
