@@ -25,7 +25,10 @@ MEASURE_LIMIT = 10**12
 
 # A plain decimal number: optional sign, digits with an optional decimal
 # point (or a leading point), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# A number whose digits before the exponent are all zero.
+ZERO_PATTERN = r"^[+-]?[0.]+([eE]|\z)"
 
 # White space ignored at either end of a text cell: space, tab, line feed,
 # vertical tab, form feed and carriage return.
@@ -70,9 +73,11 @@ def parse_measure(cell: str | Column, name: str = "measure") -> Column:
     """
     text = stripped_text(cell)
     readable = text.rlike(NUMBER_PATTERN)
-    # A readable number always parses; it fails to fit decimal(18,6) only
-    # when its magnitude reaches 1e12. NULL and unreadable cells give NULL.
+    # A readable number always parses; it fails to fit decimal(18,6) when its
+    # magnitude reaches 1e12, or when it is a zero with a large exponent. NULL
+    # and unreadable cells give NULL.
     value = F.when(readable, text).try_cast(MEASURE_TYPE)
+    value = F.when(readable & value.isNull() & text.rlike(ZERO_PATTERN), F.lit(0).cast(MEASURE_TYPE)).otherwise(value)
     return F.when(readable & value.isNull(), _too_large(name)).otherwise(value)
 
 

@@ -1,6 +1,5 @@
 """Relational building blocks: the price join, grouped totals and ranking."""
 
-from pomona.operators.broadcast import broadcast_if_small, size_bound
 from pomona.operators.join import (
     daily_price_sums,
     harvest_price_join,
@@ -22,7 +21,6 @@ from pomona.operators.totals import grouped_total
 __all__ = [
     "bottom_overall",
     "bottom_per_group",
-    "broadcast_if_small",
     "daily_price_sums",
     "grouped_total",
     "harvest_price_join",
@@ -30,7 +28,6 @@ __all__ = [
     "priced_lines",
     "rank_filter",
     "revenue_facts",
-    "size_bound",
     "sort_by_month",
     "top_overall",
     "top_per_group",

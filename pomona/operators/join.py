@@ -5,9 +5,9 @@ A harvest row pairs with every price row of equal ``date`` and equal
 two prices appears twice (each price adds revenue); harvests without a price
 and prices without a harvest drop out.
 
-The price side is broadcast when its size is proven small (see
-:mod:`pomona.operators.broadcast`), so the harvest, the table that grows, is
-joined in place without being shuffled.
+Spark broadcasts the price side while it is below
+``spark.sql.autoBroadcastJoinThreshold``, and the harvest, the table that
+grows, is then joined where it lies. A larger price side is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from pomona.functions.measures import MEASURE_LIMIT
 from pomona.functions.scalars import line_revenue, month_key
-from pomona.operators.broadcast import broadcast_if_small
 from pomona.sources.records import same_date_type
 
 JOIN_KEYS = ["date", "fruit"]
@@ -31,7 +30,7 @@ PRICE_SUM_TYPE = T.DecimalType(19, 6)
 def harvest_price_join(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     """Inner join on exact ``(date, fruit)``: ``(gatherer, date, fruit, amount, price)``."""
     harvest, prices = same_date_type(harvest, prices)
-    side = broadcast_if_small(prices.select("date", "fruit", "price"))
+    side = prices.select("date", "fruit", "price")
     return harvest.select("gatherer", "date", "fruit", "amount").join(side, JOIN_KEYS, "inner").select(
         "gatherer", "date", "fruit", "amount", "price"
     )
@@ -82,7 +81,7 @@ def harvest_with_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     row has no price or a NULL amount or price.
     """
     harvest, prices = same_date_type(harvest, prices)
-    side = broadcast_if_small(daily_price_sums(prices))
+    side = daily_price_sums(prices)
     return harvest.join(side, JOIN_KEYS, "left").select(
         "gatherer",
         "date",

@@ -11,8 +11,8 @@
   meet the prices of the usual spelling.
 
 Each aggregates its inputs before combining them (map-side partial sums, so
-hot keys shuffle one partial row per task). The price side is broadcast only
-when its size is proven small.
+hot keys shuffle one partial row per task). Spark broadcasts the price side
+while it is below its threshold.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pomona.functions.scalars import bucket_month_text, month_bucket, round_total
-from pomona.operators.broadcast import broadcast_if_small
 from pomona.operators.join import JOIN_KEYS, exact_price_sum
 from pomona.sources.records import same_date_type
 from pomona.sources.tables import load_harvest, load_prices
@@ -55,7 +54,7 @@ def conflicting_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     )
     # Each harvest row on a conflicting key earns its amount times the key's
     # summed prices, exactly as the reports count it.
-    side = broadcast_if_small(conflicts.select(*JOIN_KEYS, "price_sum"))
+    side = conflicts.select(*JOIN_KEYS, "price_sum")
     paired = harvest.select("date", "fruit", "amount").join(side, JOIN_KEYS, "inner")
     weights = paired.groupBy("date", "fruit").agg(
         F.sum("amount").alias("weight"), F.sum(F.col("amount") * F.col("price_sum")).alias("revenue")
@@ -79,7 +78,7 @@ def unpriced_weight(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     """
     harvest, prices = same_date_type(harvest, prices)
     priced_keys = prices.where(F.col("date").isNotNull() & F.col("fruit").isNotNull()).select(*JOIN_KEYS).distinct()
-    unpriced = harvest.join(broadcast_if_small(priced_keys), JOIN_KEYS, "left_anti")
+    unpriced = harvest.join(priced_keys, JOIN_KEYS, "left_anti")
     date_type = unpriced.schema["date"].dataType
     return (
         unpriced.groupBy(month_bucket("date", date_type).alias("__month_bucket"), "fruit")

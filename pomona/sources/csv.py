@@ -29,6 +29,11 @@ log = logging.getLogger(__name__)
 # every file splittable across tasks.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
+# Spark binds the columns of all files by the header of one. With this check a
+# file that orders its columns differently is an error that names the file,
+# and not a silent swap of columns.
+SAME_HEADER = {"header": "true", "enforceSchema": "false"}
+
 
 def csv_scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV with a header, taking column types from the cells.
@@ -37,7 +42,7 @@ def csv_scan(spark: SparkSession, path: str, **options: str) -> DataFrame:
     path failed. Short rows are padded with NULL and surplus fields dropped.
     """
     try:
-        df = spark.read.options(header="true", inferSchema="true", **CSV_QUOTING).options(**options).csv(path)
+        df = spark.read.options(inferSchema="true", **SAME_HEADER, **CSV_QUOTING).options(**options).csv(path)
     except Exception:
         log.error("could not load CSV from %s", path)
         raise
@@ -52,7 +57,7 @@ def read_text_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     cannot be read is logged and the error raised.
     """
     try:
-        return spark.read.options(header="true", **CSV_QUOTING).options(**options).csv(path)
+        return spark.read.options(**SAME_HEADER, **CSV_QUOTING).options(**options).csv(path)
     except Exception:
         log.error("could not load CSV from %s", path)
         raise

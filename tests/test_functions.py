@@ -93,3 +93,9 @@ def test_line_revenue_is_exact_decimal(spark):
     out = df.select(line_revenue("a", "p").alias("r"))
     assert out.schema["r"].dataType == T.DecimalType(37, 12)
     assert [r[0] for r in out.collect()] == [Decimal("0.225000000000"), None]
+
+
+def test_zeros_with_large_exponents_and_trailing_line_ends(spark):
+    cells = ["0e40", "-0.00e50", "0", "12.5\x85", "12.5 ", "12.5"]
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string").select(parse_measure("cell")).collect()
+    assert [None if r[0] is None else float(r[0]) for r in rows] == [0.0, 0.0, 0.0, None, None, 12.5]

@@ -7,7 +7,6 @@ import io
 
 import pytest
 
-from pomona.operators.broadcast import broadcast_if_small, size_bound
 from pomona.operators.join import harvest_price_join
 from pomona.plans import picks, reports
 from pomona.sources.tables import load_harvest, load_prices
@@ -21,13 +20,6 @@ def _formatted(df) -> str:
     return out.getvalue()
 
 
-def _hinted(df) -> bool:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(True)
-    return "ResolvedHint" in out.getvalue() or "BroadcastHashJoin" in out.getvalue()
-
-
 QUERIES = [
     reports.best_gatherer_per_month,
     reports.gatherer_speciality,
@@ -67,12 +59,15 @@ def test_per_group_windows_are_partitioned(spark):
     assert "hashpartitioning(month" in plan
 
 
-def test_size_probe_and_fallback(spark):
-    prices = load_prices(spark, tables("sf0.001"))
-    rows, size = size_bound(prices, max_rows=10)
-    assert rows == 11 and size > 0
-    assert _hinted(broadcast_if_small(prices))
-    assert not _hinted(broadcast_if_small(prices, max_rows=10))
+def test_building_a_query_starts_no_job(spark):
+    folder = tables("sf0.001")
+    harvest, prices = load_harvest(spark, folder), load_prices(spark, folder)
+    spark.sparkContext.setJobGroup("building", "no job expected")
+    try:
+        harvest_price_join(harvest, prices)
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("building") == []
+    finally:
+        spark.sparkContext.setJobGroup("", "")
 
 
 @pytest.mark.parametrize("threshold", ["1k", "-1"])

@@ -131,3 +131,12 @@ def test_csv_scan_logs_a_failed_load(spark, scratch, caplog):
         with pytest.raises(AnalysisException):
             csv_scan(spark, f"{scratch}/missing.csv")
     assert "could not load CSV" in caplog.text
+
+
+def test_files_with_other_column_order_are_an_error(spark, scratch):
+    folder = Path(scratch) / "mixed"
+    folder.mkdir()
+    (folder / "a.csv").write_text("gatherer,date,fruit,amount\nAda,2023-01-05,pear,1\n")
+    (folder / "b.csv").write_text("fruit,date,gatherer,amount\npear,2023-01-05,Bo,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        harvest_source(spark, str(folder)).collect()
