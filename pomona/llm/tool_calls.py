@@ -1,8 +1,9 @@
 """Tool calls linked to their results, in an order that can be replayed.
 
-Calls and results are joined by conversation and identifier. A call whose
-arguments refer to another call's result comes after it. Arguments are checked
-against the tool's schema, and each linked pair is written as canonical JSON.
+Calls and results are joined by conversation and identifier. A call can only
+use results of earlier turns, so turns are a topological order as soon as every
+reference points back; one more join checks that. Arguments are checked against
+the tool's schema, and each linked pair is written as canonical JSON.
 """
 
 from __future__ import annotations
@@ -87,12 +88,11 @@ def _read(schemas: dict[str, dict]):
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Link ``(conv_id, turn, call_id, name, arguments)`` calls to ``(conv_id, call_id, content)`` results.
 
-    Returns ``(conv_id, turn, call_id, level, error, record)``, a row for each
-    call. Replay a conversation by level, turn and identifier: ``level`` is 0
-    for calls that need no other, else one more than the highest it needs, and
-    null for calls in or behind a circle or a reference to no call. ``error``
-    is why a call can't be used, or null: arguments that are no JSON or break
-    the schema, an unknown tool, a missing result, or an unmet reference.
+    Returns ``(conv_id, turn, call_id, error, record)``, a row for each call.
+    Ordered by turn and identifier, every call comes after those whose results
+    it needs. ``error`` is why a call can't be used, or null: arguments that
+    are no JSON or break the schema, an unknown tool, a missing result, or a
+    reference to a call that is not in an earlier turn.
     ``record`` is the call with its result as canonical JSON. Repeated rows
     count once. Of several calls or results with one identifier the first by
     turn and text stays. Rows without conversation or identifier are left out.
@@ -107,20 +107,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     read = first.mapInArrow(_read(schemas), f"conv_id {conv}, call_id string, turn {turn}, name string, arguments string, needs array<string>, error string")
     read = stored(read.join(answers, ids, "left"), "tool-calls")
 
-    needs = stored(read.select("conv_id", "call_id", F.explode("needs").alias("need")), "tool-needs")
-    placed = stored(read.where(F.size("needs") == 0).select(*ids, F.lit(0).alias("level")), "tool-levels")
-    level = 0
-    while True:  # as many rounds as the longest chain of references
-        level += 1
-        met = placed.select("conv_id", F.col("call_id").alias("need"), F.lit(1).alias("met"))
-        ready = needs.join(met, ["conv_id", "need"], "left").groupBy(ids).agg(F.min(F.coalesce("met", F.lit(0))).alias("met"))
-        new = stored(ready.where("met = 1").join(placed, ids, "left_anti").select(*ids, F.lit(level).alias("level")), "tool-levels")
-        if new.isEmpty():
-            break
-        placed = placed.union(new)
-
-    error = F.coalesce("error", F.when(F.col("content").isNull(), "no result"), F.when(F.col("level").isNull(), "unmet reference"))
+    needs = read.select(*ids, F.col("turn").alias("at"), F.explode("needs").alias("need"))
+    known = read.select("conv_id", F.col("call_id").alias("need"), "turn")
+    met = needs.join(known, ["conv_id", "need"], "left").groupBy(ids).agg(F.min(F.coalesce(F.col("turn") < F.col("at"), F.lit(False))).alias("met"))
+    error = F.coalesce("error", F.when(F.col("content").isNull(), "no result"), F.when(~F.col("met"), "unmet reference"))
     quoted = lambda c: F.to_json(F.array(c)).substr(F.lit(2), F.length(F.to_json(F.array(c))) - 2)
     parts = [F.lit('{"arguments":'), F.coalesce("arguments", F.lit("null")), F.lit(',"id":'), quoted("call_id")]
     parts += [F.lit(',"name":'), F.coalesce(quoted("name"), F.lit("null")), F.lit(',"result":'), F.coalesce(quoted("content"), F.lit("null")), F.lit("}")]
-    return read.join(placed, ids, "left").select("conv_id", "turn", "call_id", "level", error.alias("error"), F.concat(*parts).alias("record"))
+    return read.join(met, ids, "left").select("conv_id", "turn", "call_id", error.alias("error"), F.concat(*parts).alias("record"))
