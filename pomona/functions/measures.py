@@ -65,6 +65,18 @@ def _too_large(name: str) -> Column:
     )
 
 
+def number_value(text: str | Column) -> Column:
+    """Plain decimal number to ``decimal(18,6)``, rounded half away from zero.
+
+    Other text and magnitudes of 1e12 or more give NULL.
+    """
+    text = _col(text)
+    value = F.when(text.rlike(NUMBER_PATTERN), text).try_cast(MEASURE_TYPE)
+    # A zero with a large exponent fails the cast, too.
+    zero = text.rlike(NUMBER_PATTERN) & text.rlike(ZERO_PATTERN) & value.isNull()
+    return F.when(zero, F.lit(0).cast(MEASURE_TYPE)).otherwise(value)
+
+
 def parse_measure(cell: str | Column, name: str = "measure") -> Column:
     """Text cell to ``decimal(18,6)``, rounded half away from zero.
 
@@ -72,13 +84,8 @@ def parse_measure(cell: str | Column, name: str = "measure") -> Column:
     raises an error naming the measure.
     """
     text = stripped_text(cell)
-    readable = text.rlike(NUMBER_PATTERN)
-    # A readable number always parses; it fails to fit decimal(18,6) when its
-    # magnitude reaches 1e12, or when it is a zero with a large exponent. NULL
-    # and unreadable cells give NULL.
-    value = F.when(readable, text).try_cast(MEASURE_TYPE)
-    value = F.when(readable & value.isNull() & text.rlike(ZERO_PATTERN), F.lit(0).cast(MEASURE_TYPE)).otherwise(value)
-    return F.when(readable & value.isNull(), _too_large(name)).otherwise(value)
+    value = number_value(text)
+    return F.when(text.rlike(NUMBER_PATTERN) & value.isNull(), _too_large(name)).otherwise(value)
 
 
 def typed_measure(value: str | Column, data_type: T.DataType, name: str = "measure") -> Column:

@@ -17,13 +17,10 @@ while it is below its threshold.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from pomona.functions.names import composed
 from pomona.functions.scalars import bucket_month_text, month_bucket, round_total
 from pomona.operators.join import JOIN_KEYS, exact_price_sum
 from pomona.sources.records import same_date_type
@@ -97,12 +94,6 @@ def unpriced_weight(harvest: DataFrame, prices: DataFrame) -> DataFrame:
 NAME_SPACES = " \t\n\x0b\f\r\u00a0\u2007\u202f\u3000"
 
 
-@F.pandas_udf(T.StringType())
-def composed(names: pd.Series) -> pd.Series:
-    """Unicode NFC form of each name (composed accents), which Spark SQL has no function for."""
-    return names.map(lambda name: None if name is None else unicodedata.normalize("NFC", name))
-
-
 def spelling_key(name: str | F.Column) -> F.Column:
     """The name in composed Unicode form, without surrounding spaces, in lower case."""
     column = F.col(name) if isinstance(name, str) else name
