@@ -1,7 +1,6 @@
 """Relational building blocks: the price join, grouped totals and ranking."""
 
 from pomona.operators.join import (
-    daily_price_sums,
     harvest_price_join,
     harvest_with_prices,
     priced_lines,
@@ -21,7 +20,6 @@ from pomona.operators.totals import grouped_total
 __all__ = [
     "bottom_overall",
     "bottom_per_group",
-    "daily_price_sums",
     "grouped_total",
     "harvest_price_join",
     "harvest_with_prices",

@@ -12,20 +12,14 @@ grows, is then joined where it lies. A larger price side is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pomona.functions.measures import MEASURE_LIMIT
 from pomona.functions.scalars import line_revenue, month_key
 from pomona.sources.records import same_date_type
 
 JOIN_KEYS = ["date", "fruit"]
 
-# A per-(date, fruit) price sum kept in 19 digits, so that an 18-digit amount
-# times it stays an exact 38-digit decimal with 12 decimal places.
-PRICE_SUM_TYPE = T.DecimalType(19, 6)
-
 
 def harvest_price_join(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     """Inner join on exact ``(date, fruit)``: ``(gatherer, date, fruit, amount, price)``."""
@@ -46,47 +40,22 @@ def revenue_facts(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     return priced_lines(harvest, prices).withColumn("month", month_key("date"))
 
 
-def exact_price_sum(total: str | F.Column) -> F.Column:
-    """A key's summed prices as ``decimal(19,6)``, so that an amount times it stays exact.
-
-    A sum of 1e13 or more raises an error instead of losing digits.
-    """
-    column = F.col(total) if isinstance(total, str) else total
-    return F.when(
-        F.abs(column) >= F.lit(10 * MEASURE_LIMIT),
-        F.raise_error(F.lit("prices of one fruit and day add up to 1e13 or more")),
-    ).otherwise(column.cast(PRICE_SUM_TYPE))
-
-
-def daily_price_sums(prices: DataFrame) -> DataFrame:
-    """One row per priced ``(date, fruit)``: the sum of its prices and how many there are.
-
-    Revenue is linear in price, so a harvest line earns ``amount * price_sum``
-    from all its prices together: exactly what pairing it with each price
-    separately and adding up gives. Joining to these sums keeps one row per
-    harvest line, so weights are not counted once per price.
-    """
-    sums = (
-        prices.where(F.col("date").isNotNull() & F.col("fruit").isNotNull())
-        .groupBy("date", "fruit")
-        .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("price_rows"))
-    )
-    return sums.select("date", "fruit", exact_price_sum("price_sum").alias("price_sum"), "price_rows")
-
-
 def harvest_with_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every harvest row once, with ``revenue`` and ``priced`` (whether any price matched).
+    """Every harvest row with each of its prices, or once when it has none.
 
-    ``revenue`` is the row's total over all matching prices, NULL when the
-    row has no price or a NULL amount or price.
+    Columns: ``gatherer, date, fruit, amount, revenue, priced``. ``amount``
+    stands only beside the first price of the day, so that weights add up once
+    while every price adds revenue. ``revenue`` is NULL without a price or
+    with a NULL amount or price.
     """
     harvest, prices = same_date_type(harvest, prices)
-    side = daily_price_sums(prices)
+    number = F.row_number().over(Window.partitionBy(*JOIN_KEYS).orderBy("price"))
+    side = prices.where(F.col("date").isNotNull() & F.col("fruit").isNotNull()).select(*JOIN_KEYS, "price", number.alias("number"))
     return harvest.join(side, JOIN_KEYS, "left").select(
         "gatherer",
         "date",
         "fruit",
-        "amount",
-        (F.col("amount") * F.col("price_sum")).alias("revenue"),
-        F.col("price_rows").isNotNull().alias("priced"),
+        F.when(F.coalesce("number", F.lit(1)) == 1, F.col("amount")).alias("amount"),
+        line_revenue("amount", "price").alias("revenue"),
+        F.col("number").isNotNull().alias("priced"),
     )

@@ -12,7 +12,7 @@ under a single run id:
 * ``table``: appended to the catalog table ``<prefix><report>``.
 
 The harvest is scanned and joined to the prices once: the run first builds the
-weight and revenue summary per (month, gatherer, fruit) (see
+weight and revenue summary by each pair of month, gatherer and fruit (see
 :func:`pomona.plans.reports.harvest_summary`), keeps it for the eight writes
 and releases it afterwards, also when a write fails. Lost cached blocks are
 recomputed from the inputs, so losing an executor mid-run costs time, not
@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pomona.plans.audit import quarantine_unreadable
-from pomona.plans.reports import REPORT_NAMES, HarvestReports, harvest_summary
+from pomona.plans.reports import ORDERED_REPORTS, REPORT_NAMES, HarvestReports, harvest_summary
 from pomona.session import RECOMMENDED_CONF
 from pomona.sinks.files import csv_sink, parquet_sink, report_path, table_sink
 from pomona.sources.csv import harvest_source, prices_source, read_text_csv
@@ -96,13 +96,13 @@ def write_reports(
         summary.count()
 
         def write(name: str) -> str:
-            df = frames[name]
+            df, ordered = frames[name], name in ORDERED_REPORTS
             df.sparkSession.sparkContext.setJobDescription(f"report {name} run {run_id}")
             if fmt == "csv":
-                return csv_sink(df, output_root, name, run_id, num_files)
+                return csv_sink(df, output_root, name, run_id, num_files, ordered)
             if fmt == "parquet":
-                return parquet_sink(df, output_root, name, run_id, num_files or 1)
-            return table_sink(df, f"{table_prefix}{name}", num_files)
+                return parquet_sink(df, output_root, name, run_id, num_files or 1, ordered)
+            return table_sink(df, f"{table_prefix}{name}", num_files, ordered)
 
         with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
             futures = {name: pool.submit(write, name) for name in frames}

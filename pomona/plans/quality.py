@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pomona.functions.names import composed
 from pomona.functions.scalars import bucket_month_text, month_bucket, round_total
-from pomona.operators.join import JOIN_KEYS, exact_price_sum
+from pomona.operators.join import JOIN_KEYS, harvest_with_prices
 from pomona.sources.records import same_date_type
 from pomona.sources.tables import load_harvest, load_prices
 
@@ -45,17 +45,11 @@ def conflicting_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
             F.countDistinct("price").alias("distinct_prices"),
             F.min("price").alias("lowest_price"),
             F.max("price").alias("highest_price"),
-            exact_price_sum(F.sum("price")).alias("price_sum"),
         )
         .where(F.col("price_rows") > 1)
     )
-    # Each harvest row on a conflicting key earns its amount times the key's
-    # summed prices, exactly as the reports count it.
-    side = conflicts.select(*JOIN_KEYS, "price_sum")
-    paired = harvest.select("date", "fruit", "amount").join(side, JOIN_KEYS, "inner")
-    weights = paired.groupBy("date", "fruit").agg(
-        F.sum("amount").alias("weight"), F.sum(F.col("amount") * F.col("price_sum")).alias("revenue")
-    )
+    lines = harvest_with_prices(harvest, keyed.join(conflicts, JOIN_KEYS, "left_semi")).where("priced")
+    weights = lines.groupBy("date", "fruit").agg(F.sum("amount").alias("weight"), F.sum("revenue").alias("revenue"))
     return conflicts.join(weights, JOIN_KEYS, "left").select(
         "fruit",
         "date",

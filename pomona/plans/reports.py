@@ -66,35 +66,38 @@ REPORT_NAMES = (
     "best_revenue_gatherer_per_month",
     "best_revenue_gatherer_overall",
 )
+# Those sorted by month.
+ORDERED_REPORTS = ("best_gatherer_per_month", "best_revenue_gatherer_per_month")
 
 
-def harvest_summary(harvest: DataFrame, prices: DataFrame) -> DataFrame:
-    """Unrounded weight and revenue per (month, gatherer, fruit).
+# Key pairs that a summary totals, each with Spark's grouping id over (month, gatherer, fruit).
+# Every total's keys lie in one of them.
+SUMMARY_KEYS = {("month", "gatherer"): 0b001, ("month", "fruit"): 0b010, ("gatherer", "fruit"): 0b100}
+
 
-    Columns: ``month, gatherer, fruit, volume, revenue, priced``; ``priced``
-    tells whether the cell has any harvest paired with a price. Every total
-    and report can be derived from it exactly, because exact sums can be
-    summed again; rounding happens only on the final totals. Building it reads
-    and joins the harvest once.
+def harvest_summary(harvest: DataFrame, prices: DataFrame) -> DataFrame:
+    """Unrounded weight and revenue by each pair of month, gatherer and fruit.
+
+    Columns: ``month, gatherer, fruit, grouping, volume, revenue, priced``.
+    ``grouping`` tells which of :data:`SUMMARY_KEYS` a row belongs to (its
+    third key is NULL) and ``priced`` whether it has any harvest paired with a
+    price. Every total and report can be derived from it exactly, because
+    exact sums can be summed again; rounding happens only on the final totals.
+    Building it reads and joins the harvest once. It has far fewer rows than
+    one by all three keys, which for casual pickers nears the harvest itself.
     """
     lines = harvest_with_prices(harvest, prices)
     date_type = lines.schema["date"].dataType
-    bucket = month_bucket("date", date_type).alias("__month_bucket")
+    lines = lines.withColumn("month", month_bucket("date", date_type))
     return (
-        lines.groupBy(bucket, "gatherer", "fruit")
+        lines.groupingSets([[F.col(k) for k in pair] for pair in SUMMARY_KEYS], "month", "gatherer", "fruit")
         .agg(
+            F.grouping_id("month", "gatherer", "fruit").alias("grouping"),
             F.sum("amount").alias("volume"),
             F.sum("revenue").alias("revenue"),
             F.max("priced").alias("priced"),
         )
-        .select(
-            bucket_month_text("__month_bucket", date_type).alias("month"),
-            "gatherer",
-            "fruit",
-            "volume",
-            "revenue",
-            "priced",
-        )
+        .withColumn("month", bucket_month_text("month", date_type))
     )
 
 
@@ -114,11 +117,13 @@ class HarvestReports:
         volume: str,
         revenue_rows: Callable[[], DataFrame] | None = None,
         revenue: str = "revenue",
+        summarised: bool = False,
     ):
         self._volume_rows = volume_rows
         self._volume = volume
         self._revenue_source = revenue_rows
         self._revenue = revenue
+        self._summarised = summarised
 
     @classmethod
     def from_inputs(cls, harvest: DataFrame, prices: DataFrame) -> HarvestReports:
@@ -133,7 +138,7 @@ class HarvestReports:
     @classmethod
     def from_summary(cls, summary: DataFrame) -> HarvestReports:
         """Reports from a :func:`harvest_summary`."""
-        return cls(summary, "volume", lambda: summary.where(F.col("priced")), "revenue")
+        return cls(summary, "volume", lambda: summary.where(F.col("priced")), "revenue", summarised=True)
 
     @cached_property
     def _revenue_rows(self) -> DataFrame:
@@ -141,25 +146,30 @@ class HarvestReports:
             raise ValueError("these reports were built without prices; revenue totals need them")
         return self._revenue_source()
 
+    def _total(self, rows: DataFrame, keys: list[str], measure: str, name: str) -> DataFrame:
+        if self._summarised:
+            rows = rows.where(F.col("grouping") == next(g for pair, g in SUMMARY_KEYS.items() if set(keys) <= set(pair)))
+        return grouped_total(rows, keys, measure, name)
+
     # Totals.
 
     def gatherer_volume_by_month(self) -> DataFrame:
-        return grouped_total(self._volume_rows, ["month", "gatherer"], self._volume, VOLUME_BY_MONTH)
+        return self._total(self._volume_rows, ["month", "gatherer"], self._volume, VOLUME_BY_MONTH)
 
     def gatherer_volume_by_fruit(self) -> DataFrame:
-        return grouped_total(self._volume_rows, ["gatherer", "fruit"], self._volume, VOLUME_BY_FRUIT)
+        return self._total(self._volume_rows, ["gatherer", "fruit"], self._volume, VOLUME_BY_FRUIT)
 
     def fruit_revenue_by_month(self) -> DataFrame:
-        return grouped_total(self._revenue_rows, ["month", "fruit"], self._revenue, FRUIT_BY_MONTH)
+        return self._total(self._revenue_rows, ["month", "fruit"], self._revenue, FRUIT_BY_MONTH)
 
     def fruit_revenue_overall(self) -> DataFrame:
-        return grouped_total(self._revenue_rows, ["fruit"], self._revenue, FRUIT_OVERALL)
+        return self._total(self._revenue_rows, ["fruit"], self._revenue, FRUIT_OVERALL)
 
     def gatherer_revenue_by_month(self) -> DataFrame:
-        return grouped_total(self._revenue_rows, ["month", "gatherer"], self._revenue, GATHERER_BY_MONTH)
+        return self._total(self._revenue_rows, ["month", "gatherer"], self._revenue, GATHERER_BY_MONTH)
 
     def gatherer_revenue_overall(self) -> DataFrame:
-        return grouped_total(self._revenue_rows, ["gatherer"], self._revenue, GATHERER_OVERALL)
+        return self._total(self._revenue_rows, ["gatherer"], self._revenue, GATHERER_OVERALL)
 
     # Reports.
 

@@ -20,6 +20,10 @@ def _persisted(spark) -> int:
     return spark.sparkContext._jsc.getPersistentRDDs().size()
 
 
+def _contents(folder, suffix):
+    return {str(f): f.read_bytes() for f in Path(folder).glob(f"*{suffix}/*")}
+
+
 def _standalone(spark, harvest_path, prices_path):
     built = HarvestReports.from_inputs(harvest_source(spark, harvest_path), prices_source(spark, prices_path))
     rows = []
@@ -55,16 +59,13 @@ def test_rerun_with_same_run_id_replaces_and_leaves_other_runs(spark, scratch):
     harvest_path, prices_path, _ = write_delivery(scratch, "edge")
     out = f"{scratch}/out"
     run_report_batch(spark, harvest_path, prices_path, out, "1", reports=REPORT_NAMES[:2])
-    before = sorted(os.listdir(f"{out}/csv"))
+    before = _contents(f"{out}/csv", "_1.csv")
     # A run stopped after three reports, then restarted with the same run id.
     run_report_batch(spark, harvest_path, prices_path, out, "2", reports=REPORT_NAMES[:3])
     run_report_batch(spark, harvest_path, prices_path, out, "2")
     got = sorted(map(tuple, read_reports(spark, out, "2").collect()), key=repr)
     assert got == _standalone(spark, harvest_path, prices_path)
-    assert [f for f in sorted(os.listdir(f"{out}/csv")) if f.endswith("_1.csv")] == before
-    assert read_reports(spark, out, "1", reports=REPORT_NAMES[:2]).count() == read_reports(
-        spark, out, "2", reports=REPORT_NAMES[:2]
-    ).count()
+    assert before and _contents(f"{out}/csv", "_1.csv") == before
 
 
 def test_unknown_report_is_refused_before_any_write(spark, scratch):

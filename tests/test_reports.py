@@ -9,6 +9,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pomona.plans.quality import conflicting_prices
 from pomona.plans.reports import REPORT_NAMES, HarvestReports, harvest_summary
 from pomona.sources.csv import harvest_source, prices_source
 from pomona.sources.records import harvest_records, price_records
@@ -119,3 +120,15 @@ def test_raw_typed_inputs_are_made_exact(spark):
     prices = spark.createDataFrame([("apple", dt.date(2024, 1, 1), 1.0)], "fruit string, date date, price double")
     built = HarvestReports.from_inputs(harvest, prices)
     assert _rows(built.best_gatherer_per_month()) == [("2024-01", "Ada", 0.61)]
+
+
+def test_many_large_prices_of_one_day_add_up(spark):
+    # Made-up prices of one day that add up to more than 1e13.
+    day = dt.date(2024, 1, 1)
+    harvest = harvest_records(spark.createDataFrame([("Ada", day, "apple", Decimal(2))], "gatherer string, date date, fruit string, amount decimal(18,6)"))
+    price = Decimal("999999999999.5")
+    prices = price_records(spark.createDataFrame([("apple", day, price)] * 12, "fruit string, date date, price decimal(18,6)"))
+    built = HarvestReports.from_summary(harvest_summary(harvest, prices))
+    assert _rows(built.best_gatherer_per_month()) == [("2024-01", "Ada", 2.0)]
+    assert _rows(built.best_earning_fruit_overall()) == [("apple", float(24 * price))]
+    assert [r.counted_revenue for r in conflicting_prices(harvest, prices).collect()] == [float(24 * price)]
