@@ -42,10 +42,13 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
 
 
 def gathered(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Like :func:`blocks`, but small neighbouring batches are joined up to ``max_bytes``."""
+    """Like :func:`blocks`, but small neighbouring batches are joined up to ``max_bytes``.
+
+    Each row counts 8 bytes besides its text, so that empty texts do not pile up.
+    """
     held, size = [], 0
     for part in blocks(batches, column, max_bytes):
-        more = int(pc.sum(pc.binary_length(part.column(column))).as_py() or 0)
+        more = int(pc.sum(pc.binary_length(part.column(column))).as_py() or 0) + 8 * part.num_rows
         if held and size + more > max_bytes:
             yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             held, size = [], 0
