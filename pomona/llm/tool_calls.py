@@ -1,9 +1,10 @@
 """Tool calls linked to their results, in an order that can be replayed.
 
-Calls and results are joined by conversation and identifier. A call can only
-use results of earlier turns, so turns are a topological order as soon as every
-reference points back; one more join checks that. Arguments are checked against
-the tool's schema, and each linked pair is written as canonical JSON.
+Calls and results are joined by conversation and identifier. A call whose
+arguments refer to another call's result comes after it. Neighbouring calls are
+put in order together in one task; only those that wait for a call elsewhere
+take another round. Arguments are checked against the tool's schema, and each
+linked pair is written as canonical JSON.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pomona.llm.frames import stored
+from pomona.session import new_work_folder
 
+#: Calls that one task puts in order, without their texts. It bounds a task's memory.
+CALLS_PER_TASK = 100_000
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -85,14 +89,67 @@ def _read(schemas: dict[str, dict]):
     return read
 
 
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give a level to each call that needs only calls of the same task, directly and behind those."""
+    held = list(batches)
+    if not held:
+        return
+    calls = pa.Table.from_batches(held)
+    conv, ids, needs, level, usable = (calls[c].to_pylist() for c in ("conv_id", "call_id", "needs", "level", "usable"))
+    behind: dict[tuple, list[int]] = {}
+    for i, names in enumerate(needs):
+        for need in names:
+            behind.setdefault((conv[i], need), []).append(i)
+    waiting = [len(names) for names in needs]
+    ready = [i for i, n in enumerate(waiting) if not n]
+    for i in ready:  # grows as calls become ready
+        for j in behind.get((conv[i], ids[i]), ()):
+            level[j], usable[j] = max(level[j], level[i] + 1), usable[j] and usable[i]
+            waiting[j] -= 1
+            if not waiting[j]:
+                ready.append(j)
+    new = {"level": pa.array(level, pa.int32()), "usable": pa.array(usable, pa.bool_()), "placed": pa.array([not n for n in waiting], pa.bool_())}
+    yield from pa.table({c: calls[c] for c in calls.column_names if c not in new} | new).combine_chunks().to_batches()
+
+
+def _levels(calls: DataFrame) -> DataFrame:
+    """``(conv_id, call_id, level, usable)`` of the calls that can be put in order, from ``calls`` with their needs and errors.
+
+    A round places what it can within each task, and what is left learns of
+    the needs met so far. Every round is written out, so the plan stays small.
+    """
+    spark, ids = calls.sparkSession, ["conv_id", "call_id"]
+    folder, rounds = new_work_folder(spark, "tool-order"), []
+    left = calls.select(*ids, "turn", "needs", F.lit(0).alias("level"), F.col("error").isNull().alias("usable"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in left.schema) + ", placed boolean"
+    count = left.count()
+    while True:
+        tasks = max(1, -(-count // CALLS_PER_TASK))
+        rounds.append(f"{folder}/{len(rounds)}")
+        left.repartitionByRange(tasks, "conv_id", "turn", "call_id").mapInArrow(_place, schema).write.parquet(rounds[-1])
+        seen = spark.read.schema(schema).parquet(rounds[-1])
+        rest, before = seen.where("NOT placed").drop("placed"), count
+        count = rest.count()
+        if count in (0, before):  # all are placed, or the rest waits for itself or for no call
+            break
+        met = seen.where("placed").select("conv_id", F.col("call_id").alias("need"), (F.col("level") + 1).alias("least"), F.col("usable").alias("fit"))
+        needs = rest.select(*ids, F.explode("needs").alias("need")).join(met, ["conv_id", "need"], "left").groupBy(ids)
+        needs = needs.agg(F.collect_list(F.when(F.col("least").isNull(), F.col("need"))).alias("needs"), F.max("least").alias("least"), F.min("fit").alias("fit"))
+        level, usable = F.greatest("level", "least"), F.col("usable") & F.coalesce("fit", F.lit(True))
+        left = stored(rest.drop("needs").join(needs, ids).select(*ids, "turn", "needs", level.alias("level"), usable.alias("usable")), "tool-needs")
+    return spark.read.schema(schema).parquet(*rounds).where("placed").select(*ids, "level", "usable")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """Link ``(conv_id, turn, call_id, name, arguments)`` calls to ``(conv_id, call_id, content)`` results.
 
-    Returns ``(conv_id, turn, call_id, error, record)``, a row for each call.
-    Ordered by turn and identifier, every call comes after those whose results
-    it needs. ``error`` is why a call can't be used, or null: arguments that
-    are no JSON or break the schema, an unknown tool, a missing result, or a
-    reference to a call that is not in an earlier turn.
+    Returns ``(conv_id, turn, call_id, level, error, record)``, a row for each
+    call. Replay a conversation by level, turn and identifier: ``level`` is 0
+    for calls that need no other, else one more than the highest it needs, and
+    null for calls in or behind a circle or a reference to no call. ``error``
+    is why a call can't be used, or null: arguments that are no JSON or break
+    the schema, an unknown tool, a missing result, or an unmet reference, which
+    is one to a call that has no level or can't be used itself.
     ``record`` is the call with its result as canonical JSON. Repeated rows
     count once. Of several calls or results with one identifier the first by
     turn and text stays. Rows without conversation or identifier are left out.
@@ -105,13 +162,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     turn = calls.schema["turn"].dataType.simpleString()
     # The tools' schemas are code-sized, whatever the number of calls.
     read = first.mapInArrow(_read(schemas), f"conv_id {conv}, call_id string, turn {turn}, name string, arguments string, needs array<string>, error string")
-    read = stored(read.join(answers, ids, "left"), "tool-calls")
+    error = F.coalesce("error", F.when(F.col("content").isNull(), "no result"))
+    read = stored(read.join(answers, ids, "left").withColumn("error", error), "tool-calls")
 
-    needs = read.select(*ids, F.col("turn").alias("at"), F.explode("needs").alias("need"))
-    known = read.select("conv_id", F.col("call_id").alias("need"), "turn")
-    met = needs.join(known, ["conv_id", "need"], "left").groupBy(ids).agg(F.min(F.coalesce(F.col("turn") < F.col("at"), F.lit(False))).alias("met"))
-    error = F.coalesce("error", F.when(F.col("content").isNull(), "no result"), F.when(~F.col("met"), "unmet reference"))
+    error = F.coalesce("error", F.when(~F.coalesce("usable", F.lit(False)), "unmet reference"))
     quoted = lambda c: F.to_json(F.array(c)).substr(F.lit(2), F.length(F.to_json(F.array(c))) - 2)
     parts = [F.lit('{"arguments":'), F.coalesce("arguments", F.lit("null")), F.lit(',"id":'), quoted("call_id")]
     parts += [F.lit(',"name":'), F.coalesce(quoted("name"), F.lit("null")), F.lit(',"result":'), F.coalesce(quoted("content"), F.lit("null")), F.lit("}")]
-    return read.join(met, ids, "left").select("conv_id", "turn", "call_id", error.alias("error"), F.concat(*parts).alias("record"))
+    return read.join(_levels(read), ids, "left").select("conv_id", "turn", "call_id", "level", error.alias("error"), F.concat(*parts).alias("record"))
