@@ -3,8 +3,9 @@
 Pages of one host come from one template. Their token streams are aligned one
 after another into a union-free regular expression: tokens that all pages
 share stay, differing strings become text slots, neighbours of one kind become
-a repeated group, and what some pages lack becomes optional. The wrapper then
-tells which slots belong to the article.
+a repeated group, and what some pages lack becomes optional. The article of a
+page is its article or main element. For pages without one, the wrapper tells
+which text is not part of the template.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,10 @@ ASIDE_NAMES = set(
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Each block of text in a page with the elements around it, outermost first."""
+    """Each block of text in a page with the elements around it, outermost first.
+
+    An article or main element also gives an empty text where it begins.
+    """
     path: list[str] = []
     held: list[str] = []
 
@@ -68,23 +73,27 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 path.pop()  # a paragraph ends where the next block begins
             names = " ".join(_CLASS.findall(attributes)).lower()
             path.append(f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}" if names else tag)
+            if tag in MAIN:
+                yield tuple(path), ""
     yield from block()
 
 
-# A wrapper node is [label, repeated, optional, text, children]; text is a
-# constant that all pages share, or None for a slot.
+# A wrapper node is [label, repeated, optional, text, children, shared]; text is
+# a constant, or None for a slot. It is shared once a second page has it.
 
 
 def page_wrapper(page: str) -> list:
     """The wrapper of one page: its blocks as a tree, with neighbours of one kind as one repeated node."""
-    root = ["", False, False, None, []]
+    root = ["", False, False, None, [], False]
     before: tuple[str, ...] = ()
     for path, text in text_blocks(page):
+        if not text:
+            continue
         node = root
         for depth, label in enumerate(path):
             children = node[4]
             if not children or children[-1][0] != label:
-                children.append([label, False, False, None, []])
+                children.append([label, False, False, None, [], False])
             elif path[: depth + 1] != before[: depth + 1] or depth == len(path) - 1:
                 children[-1][1] = True
             node = children[-1]
@@ -92,7 +101,7 @@ def page_wrapper(page: str) -> list:
         if leaf:
             leaf[3] = None
         else:
-            node[4].append(["#", False, False, text, []])
+            node[4].append(["#", False, False, text, [], False])
         before = path
     return root
 
@@ -116,7 +125,7 @@ def align(a: list, b: list) -> list:
             joined[-1][1] = True
         else:
             joined.append(child)
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, joined]
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, joined, True]
 
 
 def expression(node: list) -> str:
@@ -131,27 +140,43 @@ def _aside(label: str) -> bool:
     return tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
 
 
+@lru_cache(maxsize=10_000)
+def _place(path: tuple[str, ...]) -> str:
+    """Whether text stands in an article ("main"), in one within a menu or the like ("framed"), "outside", or "aside"."""
+    at = next((i for i, label in enumerate(path) if label.partition(".")[0] in MAIN), len(path))
+    around = any(map(_aside, path[:at]))
+    if any(map(_aside, path[at:])) or around and at == len(path):
+        return "aside"
+    return "outside" if at == len(path) else "framed" if around else "main"
+
+
 def article_slots(wrapper: list) -> list[str]:
-    """The paths of the elements whose text belongs to the article.
+    """The paths of the elements whose text is the article of pages without an article or main element.
 
-    They stand in an article or main element if the wrapper has one. Otherwise
-    they are all slots outside menus and the like; text that every page has is
-    part of the template then.
+    They are all slots outside menus and the like. Text that pages share is
+    part of the template; text known from one page is not, if it stands in an element.
     """
-    inside, outside = [], []
+    found = []
 
-    def walk(node: list, path: list[str], main: bool) -> None:
+    def walk(node: list, path: tuple[str, ...]) -> None:
         for child in node[4]:
-            if child[0] == "#":
-                if main:
-                    inside.append("/".join(path))
-                elif child[3] is None:
-                    outside.append("/".join(path))
-            elif not _aside(child[0]):
-                walk(child, [*path, child[0]], main or child[0].partition(".")[0] in MAIN)
+            if child[0] != "#":
+                walk(child, (*path, child[0]))
+            elif (child[3] is None or path and not child[5]) and _place(path) == "outside":
+                found.append("/".join(path))
+
+    walk(wrapper, ())
+    return found
+
 
-    walk(wrapper, [], False)
-    return inside or outside
+def article(page: str, slots: set[str]) -> str:
+    """The main text of a page, given the :func:`article_slots` of its host."""
+    blocks = [(_place(path), path, text) for path, text in text_blocks(page)]
+    if any(place == "main" for place, _, _ in blocks):
+        return " ".join(text for place, _, text in blocks if place == "main" and text)
+    chosen = [text for place, path, text in blocks if text and (place == "framed" or place == "outside" and "/".join(path) in slots)]
+    # Copies of one page share all their text, which is no template then.
+    return " ".join(chosen or [text for place, path, text in blocks if place == "outside" and path])
 
 
 def _host_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,8 +211,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, slots in zip(batch.column("_html").to_pylist(), batch.column("_slots").to_pylist(), strict=True):
-            chosen = set(slots or ())
-            texts.append(" ".join(text for path, text in text_blocks(page or "") if "/".join(path) in chosen))
+            texts.append(article(page or "", set(slots or ())))
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
