@@ -72,7 +72,9 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if tags and tags[-1] in ("p", "li", "h1", "h2", "h3", "h4", "dt", "dd") and (tag == tags[-1] or tags[-1] != "li" and tags[-1] not in ("dd",)):
                 path.pop()  # a paragraph ends where the next block begins
             names = " ".join(_CLASS.findall(attributes)).lower()
-            path.append(f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}" if names else tag)
+            label = f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}" if names else tag
+            # Only a whole name tells: "no-sidebar" and "has-comments" are none of these parts.
+            path.append(label if ASIDE_NAMES.isdisjoint(names.split()) else f"{label}!")
             if tag in MAIN:
                 yield tuple(path), ""
     yield from block()
@@ -136,8 +138,8 @@ def expression(node: list) -> str:
 
 
 def _aside(label: str) -> bool:
-    tag, *names = label.split(".")
-    return tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
+    tag = label.rstrip("!").partition(".")[0]
+    return tag in ASIDE or label.endswith("!") and tag not in MAIN and tag not in ("html", "body")
 
 
 @lru_cache(maxsize=10_000)
