@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -33,6 +33,19 @@ _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECA
 # Elements that run on inside a line of text.
 INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
+# Elements that end where one of the tags begins, within the nearest of the last elements.
+_CELLS, _ROWS = {"td", "th"}, {"td", "th", "tr", "caption", "colgroup"}
+_ITEMS = {"ul", "ol", "menu", "dl", "td", "th", "article", "main", "section", "aside"}
+ENDS = {
+    **dict.fromkeys(("td", "th"), (_CELLS | {"caption", "colgroup"}, {"table", "tr"})),
+    "tr": (_ROWS, {"table", "thead", "tbody", "tfoot"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot"}, {"table"})),
+    "li": ({"li"}, _ITEMS),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEMS)),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
+    **dict.fromkeys(("rt", "rp"), ({"rt", "rp"}, {"ruby"})),
+}
 # Elements that hold the article, and elements or class names that hold none of it.
 MAIN = {"article", "main"}
 ASIDE = set("nav header footer aside form button select menu dialog".split())
@@ -48,8 +61,12 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     An article or main element also gives an empty text where it begins.
     """
     path: list[str] = []
+    tags: list[str] = []
     held: list[str] = []
 
+    def cut(depth: int) -> None:
+        del path[depth:], tags[depth:]
+
     def block() -> Iterator[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
@@ -64,13 +81,22 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             yield from block()
             if tag in VOID:
                 continue
-            tags = [p.partition(".")[0] for p in path]
             if closing:
                 if tag in tags:
-                    del path[len(tags) - 1 - tags[::-1].index(tag) :]
+                    cut(len(tags) - 1 - tags[::-1].index(tag))
                 continue
-            if tags and tags[-1] in ("p", "li", "h1", "h2", "h3", "h4", "dt", "dd") and (tag == tags[-1] or tags[-1] != "li" and tags[-1] not in ("dd",)):
-                path.pop()  # a paragraph ends where the next block begins
+            if tag in ENDS:
+                ended, within = ENDS[tag]
+                first = len(tags)
+                for i in range(len(tags) - 1, -1, -1):
+                    if tags[i] in ended:
+                        first = i
+                    elif tags[i] in within:
+                        break
+                cut(first)
+            if tags and tags[-1] in ("p", "h1", "h2", "h3", "h4", "dt"):
+                cut(len(tags) - 1)  # a paragraph ends where the next block begins
+            tags.append(tag)
             names = " ".join(_CLASS.findall(attributes)).lower()
             label = f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}" if names else tag
             # Only a whole name tells: "no-sidebar" and "has-comments" are none of these parts.
@@ -84,6 +110,19 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
 # a constant, or None for a slot. It is shared once a second page has it.
 
 
+def _unrolled(step: Generator):
+    """The result of a recursive function that yields its inner calls, for pages nested to any depth."""
+    steps, value = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(value))
+            value = None
+        except StopIteration as done:
+            steps.pop()
+            value = done.value
+    return value
+
+
 def page_wrapper(page: str) -> list:
     """The wrapper of one page: its blocks as a tree, with neighbours of one kind as one repeated node."""
     root = ["", False, False, None, [], False]
@@ -92,11 +131,12 @@ def page_wrapper(page: str) -> list:
         if not text:
             continue
         node = root
+        same = next((i for i, (x, y) in enumerate(zip(path, before, strict=False)) if x != y), min(len(path), len(before)))
         for depth, label in enumerate(path):
             children = node[4]
             if not children or children[-1][0] != label:
                 children.append([label, False, False, None, [], False])
-            elif path[: depth + 1] != before[: depth + 1] or depth == len(path) - 1:
+            elif depth >= same or depth == len(path) - 1:
                 children[-1][1] = True
             node = children[-1]
         leaf = node[4][-1] if node[4] and node[4][-1][0] == "#" else None
@@ -110,6 +150,10 @@ def page_wrapper(page: str) -> list:
 
 def align(a: list, b: list) -> list:
     """The wrapper of all pages of two wrappers."""
+    return _unrolled(_align(a, b))
+
+
+def _align(a: list, b: list) -> Generator:
     left, right, out, at = a[4], b[4], [], 0
     for child in left:
         match = next((k for k in range(at, len(right)) if right[k][0] == child[0]), None)
@@ -117,13 +161,13 @@ def align(a: list, b: list) -> list:
             out.append([*child[:2], True, *child[3:]])
             continue
         out += [[*x[:2], True, *x[3:]] for x in right[at:match]]
-        out.append(align(child, right[match]))
+        out.append((yield _align(child, right[match])))
         at = match + 1
     out += [[*x[:2], True, *x[3:]] for x in right[at:]]
     joined: list = []
     for child in out:  # optional neighbours of one kind are one repeated group
         if joined and joined[-1][0] == child[0]:
-            joined[-1] = align(joined[-1], child)
+            joined[-1] = yield _align(joined[-1], child)
             joined[-1][1] = True
         else:
             joined.append(child)
@@ -132,11 +176,39 @@ def align(a: list, b: list) -> list:
 
 def expression(node: list) -> str:
     """A wrapper as a regular expression over tags and text slots."""
-    inner = "".join(map(expression, node[4]))
+    return _unrolled(_expression(node))
+
+
+def _expression(node: list) -> Generator:
+    parts = []
+    for child in node[4]:
+        parts.append((yield _expression(child)))
+    inner = "".join(parts)
     body = (node[3] or "#TEXT") if node[0] == "#" else f"<{node[0]}>{inner}</>" if node[0] else inner
     return f"({body})" + ("*" if node[1] and node[2] else "+" if node[1] else "?") if node[1] or node[2] else body
 
 
+def flat(wrapper: list) -> str:
+    """A wrapper as JSON: its nodes in order, each with its number of children in their place."""
+    out, left = [], [wrapper]
+    while left:
+        node = left.pop()
+        out.append([*node[:4], len(node[4]), node[5]])
+        left += reversed(node[4])
+    return json.dumps(out)
+
+
+def from_flat(text: str) -> list:
+    """The wrapper that :func:`flat` has written."""
+    ready: list = []
+    for node in reversed(json.loads(text)):
+        count = node[4]
+        node[4] = ready[len(ready) - count :][::-1]
+        del ready[len(ready) - count :]
+        ready.append(node)
+    return ready[0]
+
+
 def _aside(label: str) -> bool:
     tag = label.rstrip("!").partition(".")[0]
     return tag in ASIDE or label.endswith("!") and tag not in MAIN and tag not in ("html", "body")
@@ -158,16 +230,14 @@ def article_slots(wrapper: list) -> list[str]:
     They are all slots outside menus and the like. Text that pages share is
     part of the template; text known from one page is not, if it stands in an element.
     """
-    found = []
-
-    def walk(node: list, path: tuple[str, ...]) -> None:
+    found, left = [], [(wrapper, ())]
+    while left:
+        node, path = left.pop()
         for child in node[4]:
             if child[0] != "#":
-                walk(child, (*path, child[0]))
+                left.append((child, (*path, child[0])))
             elif (child[3] is None or path and not child[5]) and _place(path) == "outside":
                 found.append("/".join(path))
-
-    walk(wrapper, ())
     return found
 
 
@@ -188,15 +258,15 @@ def _host_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             new = page_wrapper(page or "")
             found[host] = align(found[host], new) if host in found else new
-    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())], names=["host", "wrapper"])
+    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(map(flat, found.values()), pa.string())], names=["host", "wrapper"])
 
 
 def _joined(wrappers: pa.Table) -> pa.Table:
     whole = None
     for wrapper in sorted(wrappers["wrapper"].to_pylist()):
-        new = json.loads(wrapper)
+        new = from_flat(wrapper)
         whole = align(whole, new) if whole else new
-    return pa.table({"host": wrappers["host"][:1], "wrapper": [json.dumps(whole)], "slots": pa.array([article_slots(whole)], pa.list_(pa.string()))})
+    return pa.table({"host": wrappers["host"][:1], "wrapper": [flat(whole)], "slots": pa.array([article_slots(whole)], pa.list_(pa.string()))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
