@@ -44,6 +44,20 @@ def test_code_switched_text(spark):
     assert rows[4]["_runs"] == [] and rows[6]["_confidence"] == 0 and 0.5 < rows[3]["_confidence"] < 0.9
 
 
+def test_learns_from_distinct_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(lang, "TEXTS_PER_LANGUAGE", 5)
+    monkeypatch.setattr(lang, "CHARS_PER_TEXT", 2000)
+    monkeypatch.setattr(lang, "train", lambda texts, labels: sorted(zip(labels, texts, strict=True)))
+    long = " ".join(f"w{i}" for i in range(5000))
+    rows = [(f"text {i % 4}", "few") for i in range(400)] + [("copy", "many")] * 300 + [(f"other {i}", "many") for i in range(9)] + [(long, "long"), (long[:9000], "whole")]
+    learned = lang.fit(spark.createDataFrame(rows, "text string, lang string").repartition(3))
+    texts = lambda language: [t for y, t in learned if y == language]
+    assert texts("few") == [f"text {i}" for i in range(4)] and texts("whole") == [long[:9000]]
+    assert len(set(texts("many"))) == len(texts("many")) == 5
+    places = [int(w[1:]) for w in texts("long")[0].split()]
+    assert len(texts("long")[0]) <= 10_000 and places == sorted(places) and places[0] < 1000 and places[-1] > 4000
+
+
 def test_no_labels_and_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = lang.fit(empty)
