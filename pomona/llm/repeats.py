@@ -41,6 +41,9 @@ def _window_codes(data: np.ndarray, size: int) -> np.ndarray:
 
 def _anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of passages with one anchor: first and last start, anchor, and a code of the anchor's bytes."""
+    if len(data) < length:
+        none = np.zeros(0, np.int64)
+        return none, none, none, np.zeros(0, np.uint64)
     codes = _window_codes(data, ANCHOR)
     best = (codes & ~np.uint64(0xFFFFFFFF)) | np.arange(len(codes), dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
