@@ -11,10 +11,12 @@ what follows them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 LENGTH, ANCHOR = 100, 16
 #: Text whose suffixes are sorted together. It bounds a task's memory.
 BLOCK_BYTES = 4_000_000
+#: Text whose suffixes one task merges, and suffixes it compares at once.
+PART_BYTES, HELD = 16_000_000, 40_000
 _CODEC = pa.Codec("zstd", 4)
 _LAST = np.iinfo(np.int64).max
 
@@ -80,18 +84,22 @@ def _restore(value: bytes) -> list[np.ndarray]:
     return out
 
 
-def _blocks_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _blocks_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Blocks of rows in the order of their keys, each with its name and a check value of its rows."""
     task = TaskContext.get().partitionId()
     for nth, batch in enumerate(gathered(batches, "text", BLOCK_BYTES)):
         keys = np.asarray(batch.column("key").fill_null(_LAST))
-        yield (task << 32) | nth, batch.take(pa.array(np.argsort(keys, kind="stable")))
+        order = np.argsort(keys, kind="stable")
+        batch = batch.take(pa.array(order))
+        data, offsets = text_bytes(batch.column("text"))
+        yield (task << 32) | nth, zlib.crc32(data, zlib.crc32(offsets, zlib.crc32(keys[order]))), batch
 
 
 def _runs(parts: int, length: int):
     """Each block's suffixes as one sorted, front-coded run for each part of the anchors' codes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in _blocks_in_order(batches):
+        for block, check, batch in _blocks_in_order(batches):
             data, offsets = text_bytes(batch.column("text"))
             first, last, anchor, code = _anchored(data, offsets, length)
             if not len(first):
@@ -121,9 +129,9 @@ def _runs(parts: int, length: int):
                 place = first[mine] - offsets[row[mine]]
                 run = _squeeze(rest, *(x[keep].astype(np.uint8) for x in (shared, size, ahead)), row[mine][keep].astype(np.int32), place[keep].astype(np.int32), keys[row[mine][keep]])
                 copies = _squeeze(row[mine][again].astype(np.int32), place[again].astype(np.int32), (last[mine][again] - first[mine][again]).astype(np.int32))
-                rows.append((p, block, run, copies))
-            columns = zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], names=["part", "block", "run", "copies"])
+                rows.append((p, block, check, run, copies))
+            columns = zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], names=["part", "block", "check", "run", "copies"])
 
     return cut
 
@@ -138,17 +146,17 @@ def _shared(a: bytes, b: bytes, at: int) -> int:
     return min(at, least)
 
 
-def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int, int, int]]:
-    """Merge sorted runs: (run, place in it, bytes shared with the one before), in order.
+def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, int, bytes, int]]:
+    """Merge sorted runs: (run, place in it, string, bytes shared with the one before), in order.
 
-    A run is its strings and the bytes each shares with the string before it.
+    A run gives its strings and the bytes each shares with the string before it.
     Each node of the loser tree holds a run that lost there and the bytes its
     head shares with the last output. Of two heads the one that shares more is
     smaller; only if they share equally many, the bytes after these are compared.
     """
-    leaves = 1 << max(0, len(runs) - 1).bit_length()
-    heads = [run[0][0] if run[0] else b"" for run in runs] + [b""] * (leaves - len(runs))
-    known = [0 if run[0] else -1 for run in runs] + [-1] * (leaves - len(runs))  # -1: at its end
+    leaves, ended = 1 << max(0, len(runs) - 1).bit_length(), (b"", -1)
+    first = [next(run, ended) for run in runs] + [ended] * (leaves - len(runs))
+    heads, known = [s for s, _ in first], [min(n, 0) for _, n in first]  # -1: at its end
     places, losers = [0] * len(runs), [0] * leaves
 
     def play(a: int, b: int) -> tuple[int, int]:
@@ -169,14 +177,9 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     winner = winners[1] if leaves > 1 else 0
     while runs and known[winner] >= 0:
-        place = places[winner]
-        yield winner, place, known[winner]
-        strings, shared = runs[winner]
-        places[winner] = place = place + 1
-        if place < len(strings):
-            heads[winner], known[winner] = strings[place], shared[place]
-        else:
-            known[winner] = -1
+        yield winner, places[winner], heads[winner], known[winner]
+        places[winner] += 1
+        heads[winner], known[winner] = next(runs[winner], ended)
         node = (winner + leaves) >> 1
         while node:
             other = losers[node]
@@ -188,73 +191,118 @@ def merge_runs(runs: list[tuple[list[bytes], list[int]]]) -> Iterator[tuple[int,
             node >>= 1
 
 
+def _strings(rest: bytes, shared: np.ndarray, size: np.ndarray) -> Iterator[tuple[bytes, int]]:
+    """The strings of a front-coded run, each made when it is needed."""
+    before, at = b"", 0
+    for s, n in zip(shared.tolist(), size.tolist(), strict=True):
+        before = before[:s] + rest[at : at + n - s]
+        at += n - s
+        yield before, s
+
+
+def repeated_windows(data: np.ndarray, at: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
+    """Which of the windows that start ``at`` hold the same bytes as an earlier one of them.
+
+    Windows of one code are compared byte by byte, so no text goes by chance.
+    """
+    order = np.argsort(codes, kind="stable")
+    later = np.zeros(len(at), bool)
+    later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
+    nth, windows = np.flatnonzero(later[order]), np.lib.stride_tricks.sliding_window_view(data, length) if len(at) else None
+    unlike = [np.zeros(0, np.int64)]
+    for some in np.split(nth, range(50_000, len(nth), 50_000)):
+        if len(some):
+            unlike.append(order[some[(windows[at[order[some]]] != windows[at[order[some - 1]]]).any(axis=1)]])
+    for code in np.unique(codes[np.concatenate(unlike)]):
+        seen = set()
+        for i in np.flatnonzero(codes == code).tolist():
+            window = windows[at[i]].tobytes()
+            later[i] = window in seen
+            seen.add(window)
+    return later
+
+
 def _repeated(length: int):
     """Merge the runs of one part and find the passages that start earlier elsewhere."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, part = [], None
         for batch in batches:
-            for p, *row in zip(*(batch.column(c).to_pylist() for c in ("part", "block", "run", "copies")), strict=True):
+            for p, *row in zip(*(batch.column(c).to_pylist() for c in ("part", "block", "check", "run", "copies")), strict=True):
                 if p != part and held:
-                    yield resolve(held)
+                    yield from resolve(held)
                     held = []
                 part = p
                 held.append(row)
         if held:
-            yield resolve(held)
+            yield from resolve(held)
+
+    def spans(check: dict[int, int], *columns: np.ndarray) -> pa.RecordBatch:
+        block, row, start, end = (pa.array(c.astype(np.int64)) for c in columns)
+        checks = pa.array([check[b] for b in block.to_pylist()], pa.int64())
+        return pa.RecordBatch.from_arrays([block, checks, row, start, end], names=["block", "check", "row", "start", "end"])
 
-    def resolve(rows: list) -> pa.RecordBatch:
-        runs, about, gone = [], [], []
-        for block, run, copies in rows:
+    def resolve(rows: list) -> Iterator[pa.RecordBatch]:
+        runs, about, checks = [], [], {block: check for block, check, *_ in rows}
+        while rows:
+            block, _, run, copies = rows.pop()
             rest, shared, size, ahead, row, place, key = _restore(run)
-            rest, strings, before, at = rest.tobytes(), [], b"", 0
-            for s, n in zip(shared.tolist(), size.tolist(), strict=True):
-                before = before[:s] + rest[at : at + n - s]
-                at += n - s
-                strings.append(before)
-            runs.append((strings, shared.tolist()))
-            about.append(np.stack([key, np.full(len(key), block), row, place, ahead, size], axis=1).astype(np.int64))
+            runs.append(_strings(rest.tobytes(), shared, size))
+            about.append((np.full(len(key), block), key, row, place, ahead, size))
             row, place, more = _restore(copies)
-            gone.append(np.stack([np.full(len(row), block), row, place, place.astype(np.int64) + more + length], axis=1))
-        merged = np.fromiter((x for found in merge_runs(runs) for x in found), np.int64).reshape(-1, 3)
-        begin = np.cumsum([0] + [len(s) for s, _ in runs])
-        index, about = begin[merged[:, 0]] + merged[:, 1], np.concatenate(about)
-        shared = np.append(merged[:, 2], 0)
-        ahead, size = about[index, 4], about[index, 5]
+            yield spans(checks, np.full(len(row), block), row, place, place.astype(np.int64) + more + length)
+        # Suffixes that share an anchor come one after another; one without company repeats nothing.
+        group, begin = [], 0
+        for suffix in merge_runs(runs):
+            if suffix[3] < ANCHOR:
+                if len(group) == begin + 1:
+                    group.pop()
+                elif len(group) > HELD:
+                    yield spans(checks, *repeats(group, about))
+                    group = []
+                begin = len(group)
+            group.append(suffix)
+        yield spans(checks, *repeats(group, about))
+
+    def repeats(group: list, runs_about: list) -> list[np.ndarray]:
+        """Block, row, start and end of all repeated passages around the anchors of ``group``."""
+        run, place, shared = (np.fromiter((g[k] for g in group), np.int64, len(group)) for k in (0, 1, 3))
+        about = np.empty((len(group), 6), np.int64)
+        for r in np.unique(run).tolist():
+            mine = np.flatnonzero(run == r)
+            about[mine] = np.stack([column[place[mine]] for column in runs_about[r]], axis=1)
+        ahead, size = about[:, 4], about[:, 5]
         # A passage needs the rest of its bytes before the anchor.
-        most = np.minimum(np.maximum(shared[:-1], shared[1:]), ahead)
-        index = index[(most >= ANCHOR) & (size - ahead >= length - most)]
-        about, strings = about[index], [s for run, _ in runs for s in run]
-        order = np.lexsort(about[:, 3::-1].T)  # by key, block, row and place: earlier text first
-        about = about[order]
-        texts = [s[a:] + s[:a] for s, a in ((strings[i], a) for i, a in zip(index[order].tolist(), about[:, 4].tolist(), strict=True))]
-        codes = _window_codes(np.frombuffer(b"".join(texts), np.uint8), length)
-        starts = np.cumsum(about[:, 5]) - about[:, 5]
-        count = about[:, 5] - length + 1
+        most = np.minimum(np.maximum(shared, np.append(shared[1:], 0)), ahead)
+        index = np.flatnonzero((most >= ANCHOR) & (size - ahead >= length - most))
+        index = index[np.lexsort(about[index][:, [3, 2, 0, 1]].T)]  # by key, block, row and place: earlier text first
+        about = about[index]
+        texts = [group[i][2] for i in index.tolist()]
+        data = np.frombuffer(b"".join([s[a:] + s[:a] for s, a in zip(texts, about[:, 4].tolist(), strict=True)]), np.uint8)
+        starts, count = np.cumsum(about[:, 5]) - about[:, 5], about[:, 5] - length + 1
         member = np.repeat(np.arange(len(about)), count)
         inner = np.arange(len(member)) - np.repeat(np.cumsum(count) - count, count)
-        codes = codes[starts[member] + inner]
-        order = np.argsort(codes, kind="stable")
-        later = np.zeros(len(codes), bool)
-        later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
-        hit = np.flatnonzero(later)
+        at = starts[member] + inner
+        hit = np.flatnonzero(repeated_windows(data, at, _window_codes(data, length)[at], length))
         new = np.concatenate(([True], (hit[1:] != hit[:-1] + 1) | (member[hit[1:]] != member[hit[:-1]])))[: len(hit)]
         a, b = hit[new], hit[np.append(np.flatnonzero(new)[1:], len(hit)) - 1] if len(hit) else hit
-        gone.append(np.stack([about[member[a], 1], about[member[a], 2], about[member[a], 3] + inner[a], about[member[a], 3] + inner[b] + length], axis=1))
-        gone = np.concatenate(gone)
-        return pa.RecordBatch.from_arrays([pa.array(gone[:, k].astype(np.int64)) for k in range(4)], names=["block", "row", "start", "end"])
+        of = about[member[a]]
+        return [of[:, 0], of[:, 2], of[:, 3] + inner[a], of[:, 3] + inner[b] + length]
 
     return find
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, batch in _blocks_in_order(batches):
+    for block, check, batch in _blocks_in_order(batches):
         n = batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(n)), *batch.columns], names=["block", "row", "key", "text"])
+        columns = [pa.array(np.full(n, block)), pa.array(np.full(n, check)), pa.array(np.arange(n)), *batch.columns]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "check", "row", "key", "text"])
 
 
 def _without(spans: pa.Table, texts: pa.Table) -> pa.Table:
     """Cut the spans out of a block's texts."""
+    if len({*pc.unique(spans["check"]).to_pylist(), *pc.unique(texts["check"]).to_pylist()}) > 1:
+        raise RuntimeError("the documents changed between two reads; write them to a table before removing repeats")
     texts = texts.sort_by("row")
     data, offsets = text_bytes(texts["text"].combine_chunks())
     change = np.zeros(len(data) + 1, np.int64)
@@ -277,19 +325,20 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     A byte goes if it lies in a run of ``length`` bytes that also starts
     earlier: in a row of smaller ``key``, or before it in the same row. Rows
     of one key, and those without key, which come last, are ordered as they
-    are read. Null texts are empty. ``documents`` is read twice and must give
-    the same rows in the same order each time, as a scan of files does.
-    ``key`` is a long, and ``length`` is over ANCHOR and up to 127.
+    are read. Null texts are empty. ``documents`` is read three times and must
+    give the same rows in the same order each time, as a scan of files does; a
+    changed input is an error. ``key`` is a long, and ``length`` is over ANCHOR
+    and up to 127.
     """
     source = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     spans = (
-        source.mapInArrow(_runs(parts, length), "part int, block long, run binary, copies binary")
+        source.mapInArrow(_runs(parts, length), "part int, block long, check long, run binary, copies binary")
         .repartition(parts, "part")
         .sortWithinPartitions("part")
-        .mapInArrow(_repeated(length), "block long, row long, start long, end long")
+        .mapInArrow(_repeated(length), "block long, check long, row long, start long, end long")
     )
-    rows = source.mapInArrow(_block_rows, "block long, row long, key long, text string")
+    rows = source.mapInArrow(_block_rows, "block long, check long, row long, key long, text string")
     schema = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
     return spans.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(_without, schema).withColumnRenamed("key", key)
 
