@@ -43,19 +43,21 @@ def revenue_facts(harvest: DataFrame, prices: DataFrame) -> DataFrame:
 def harvest_with_prices(harvest: DataFrame, prices: DataFrame) -> DataFrame:
     """Every harvest row with each of its prices, or once when it has none.
 
-    Columns: ``gatherer, date, fruit, amount, revenue, priced``. ``amount``
-    stands only beside the first price of the day, so that weights add up once
-    while every price adds revenue. ``revenue`` is NULL without a price or
-    with a NULL amount or price.
+    Columns: ``gatherer, date, fruit, amount, revenue, priced, first``.
+    ``amount`` stands only beside the first price of the day, where ``first``
+    is true, so that weights add up once while every price adds revenue.
+    ``revenue`` is NULL without a price or with a NULL amount or price.
     """
     harvest, prices = same_date_type(harvest, prices)
     number = F.row_number().over(Window.partitionBy(*JOIN_KEYS).orderBy("price"))
     side = prices.where(F.col("date").isNotNull() & F.col("fruit").isNotNull()).select(*JOIN_KEYS, "price", number.alias("number"))
+    first = F.coalesce("number", F.lit(1)) == 1
     return harvest.join(side, JOIN_KEYS, "left").select(
         "gatherer",
         "date",
         "fruit",
-        F.when(F.coalesce("number", F.lit(1)) == 1, F.col("amount")).alias("amount"),
+        F.when(first, F.col("amount")).alias("amount"),
         line_revenue("amount", "price").alias("revenue"),
         F.col("number").isNotNull().alias("priced"),
+        first.alias("first"),
     )
