@@ -2,6 +2,8 @@
 
 * :func:`fruit_performance`: weight per picking day against the usual for the fruit.
 * :func:`identities`: one person for every spelling of a name in raw deliveries.
+* :func:`similar_names`: persons whose names differ by one or two letters.
+* :func:`longest_streaks`: each gatherer's longest run of picking days.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pomona.functions.names import UNICODE_SPACES, composed, trimmed
+from pomona.sources.folders import stored
 from pomona.sources.tables import load_harvest, read_table
 
 
@@ -65,6 +68,51 @@ def identities(harvest: DataFrame) -> DataFrame:
     )
 
 
+def _shortened(name: Column) -> Column:
+    """All texts that leave out one character of ``name``."""
+    without = lambda i: F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
+    return F.when(F.length(name) > 0, F.transform(F.sequence(F.lit(1), F.length(name)), without)).otherwise(F.array().cast("array<string>"))
+
+
+def similar_names(harvest: DataFrame) -> DataFrame:
+    """Pairs of persons whose names are one or two changes apart, to check for misspellings.
+
+    Columns: ``gatherer, likely_gatherer, distance, records, likely_records``.
+    A change inserts, deletes or replaces one character of the name in the
+    form that :func:`person_key` gives. The likely name has more records, or
+    comes first in code-point order.
+
+    Names that close become equal once up to two characters of each are left
+    out. So every name is listed under all its shortened forms, and only names
+    that meet under one are compared.
+    """
+    persons = identities(harvest).groupBy("person").agg(F.sum("records").alias("records"))
+    persons = stored(persons.withColumn("name", person_key("person")), "persons")
+    once = _shortened(F.col("name"))
+    forms = F.concat(F.array("name"), once, F.flatten(F.transform(once, _shortened)))
+    listed = persons.select(F.struct("person", "records", "name").alias("one"), F.explode(F.array_distinct(F.transform(forms, lambda f: F.xxhash64(f)))).alias("form"))
+    met = listed.join(listed.withColumnRenamed("one", "other"), "form").where("one.name < other.name").select("one", "other").distinct()
+    pairs = met.withColumn("distance", F.levenshtein("one.name", "other.name", 2)).where("distance > 0")
+    likely = (F.col("one.records") > F.col("other.records")) | ((F.col("one.records") == F.col("other.records")) & (F.col("one.person") < F.col("other.person")))
+    less, more = (F.when(likely, F.col(a)).otherwise(F.col(b)) for a, b in (("other", "one"), ("one", "other")))
+    return pairs.select(
+        less["person"].alias("gatherer"), more["person"].alias("likely_gatherer"), "distance", less["records"].alias("records"), more["records"].alias("likely_records")
+    )
+
+
+def longest_streaks(harvest: DataFrame) -> DataFrame:
+    """``(gatherer, first_day, last_day, days)`` of each gatherer's longest run of successive picking days.
+
+    Of equally long runs the earliest counts. Rows without gatherer or date do not.
+    """
+    days = harvest.select("gatherer", F.to_date("date").alias("day")).dropna().distinct()
+    # A gatherer's days are as many as the calendar has, however many rows they have. In a run, day less number stays the same.
+    number = F.row_number().over(Window.partitionBy("gatherer").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", number)).groupBy("gatherer", "run").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"))
+    longest = F.max_by(F.struct("first_day", "last_day", "days"), F.struct("days", -F.unix_date("first_day")))
+    return runs.groupBy("gatherer").agg(longest.alias("longest")).select("gatherer", "longest.*")
+
+
 def gatherer_fruit_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Performance per gatherer and fruit over the ``harvest`` table."""
     return fruit_performance(load_harvest(spark, tables_dir))
@@ -75,7 +123,18 @@ def gatherer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identities(read_table(spark, tables_dir, "harvest_text"))
 
 
+def misspelt_gatherers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similar names in the raw ``harvest_text`` table."""
+    return similar_names(read_table(spark, tables_dir, "harvest_text"))
+
+
+def picking_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest streaks in the ``harvest`` table."""
+    return longest_streaks(load_harvest(spark, tables_dir))
+
+
 # DuckDB SQL stating what each query returns, over views named ``harvest`` and ``harvest_text``.
+# For similar names there is none: its distance counts bytes.
 
 GATHERER_FRUIT_PERFORMANCE_SQL = """
 WITH g AS (SELECT gatherer, fruit, count(DISTINCT date) AS picking_days, sum(CAST(amount AS DECIMAL(18,6))) AS weight
@@ -96,3 +155,11 @@ k AS (SELECT gatherer, records, lower(trim(regexp_replace(
           regexp_replace(plain, '^([^,]*),([^,]*)$', '\2 \1', 's'), '{_SPACE_SQL}', ' ', 'g'))) AS key FROM s)
 SELECT gatherer, first_value(gatherer) OVER (PARTITION BY key ORDER BY records DESC, gatherer) AS person, records FROM k
 """
+
+PICKING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT gatherer, date FROM harvest WHERE gatherer IS NOT NULL AND date IS NOT NULL),
+n AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY gatherer ORDER BY date) AS INTEGER) AS run FROM d),
+r AS (SELECT gatherer, min(date) AS first_day, max(date) AS last_day, count(*) AS days FROM n GROUP BY gatherer, run)
+SELECT gatherer, first_day, last_day, days FROM r
+QUALIFY row_number() OVER (PARTITION BY gatherer ORDER BY days DESC, first_day) = 1
+"""
