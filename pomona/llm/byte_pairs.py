@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
+from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table, recode_long_words
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose distinct words are gathered, and put back, together. It bounds a task's memory.
@@ -138,6 +138,7 @@ def split_texts(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np
     total = np.zeros(len(chars) + 1, np.uint64)
     np.cumsum((chars + np.uint64(0x51ED27)) * np.uint64(0xD6E8FEB86659FD93) * powers(BASE, len(chars)), out=total[1:])
     codes = mixed((total[ends] - total[starts]) * powers(INVERSE, len(chars) + 1)[starts])
+    codes = recode_long_words(codes, chars, starts, ends)
     codes, first, number, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.uint32)

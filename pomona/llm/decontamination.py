@@ -2,21 +2,22 @@
 
 Each task sorts the word suffixes of its documents, a shard, into a suffix
 array. Every suffix of every benchmark item is looked up in it by binary
-search, which gives all places where the item's next words occur. Look-ups
-that continue one another join into the longest verbatim matches. No document
-is shuffled.
+search, once for all suffixes with the same next words, which gives all places where these
+occur. Places that continue one another join into the longest matches. No
+document is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table, text_bytes
+from pomona.llm.frames import BASE, INVERSE, free_name, gathered, mixed, powers, read_table, recode_long_words, text_bytes
 
 #: Words of a benchmark item that have to occur together to count; a shorter item counts as a whole.
 WINDOW = 10
@@ -25,7 +26,7 @@ SHARD_BYTES = 6_000_000
 #: Benchmark text sent to the tasks at once. More of it takes more passes over the shards.
 QUERY_BYTES = 32_000_000
 #: Places compared at once.
-PLACES = 2_000_000
+PLACES = 500_000
 
 _MATCHES = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
@@ -52,7 +53,7 @@ def word_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODE[value] * powers(BASE, n), out=total[1:])
     codes = mixed((total[ends] - total[starts]) * powers(INVERSE, n + 1)[starts])
-    return codes, np.searchsorted(starts, offsets)
+    return recode_long_words(codes, value, starts, ends), np.searchsorted(starts, offsets)
 
 
 def _sort_keys(codes: np.ndarray) -> np.ndarray:
@@ -76,7 +77,7 @@ class SuffixArray:
         self.row_end = np.repeat(offsets[1:], np.diff(offsets))
 
     def look_up(self, items: BenchmarkItems) -> tuple[np.ndarray, np.ndarray]:
-        """All (place, suffix) pairs where the window of an item's suffix occurs inside one text."""
+        """All (place, window) pairs where a window of the items occurs inside one text."""
         low = np.searchsorted(self.keys, items.low, "left")
         counts = np.searchsorted(self.keys, items.high, "right") - low
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -105,16 +106,30 @@ class SuffixArray:
 
 
 class BenchmarkItems:
-    """The suffixes of benchmark items that begin a window, ready for look-up."""
+    """The suffixes of benchmark items that begin a window, ready for look-up.
+
+    Suffixes whose windows are alike are kept once, with all the items that have them.
+    """
 
     def __init__(self, ids: list[str | None], texts: list[str | None]):
         self.ids = ids
         self.codes, offsets = word_codes(pa.array(texts, pa.string()))
         size = np.diff(offsets)
         starts = np.where(size == 0, 0, np.maximum(size - WINDOW, 0) + 1)
-        self.item = np.repeat(np.arange(len(ids)), starts)
-        self.at = offsets[self.item] + np.arange(len(self.item)) - np.repeat(np.cumsum(starts) - starts, starts)
-        self.window = np.minimum(size, WINDOW)[self.item]
+        item = np.repeat(np.arange(len(ids)), starts)
+        at = offsets[item] + np.arange(len(item)) - np.repeat(np.cumsum(starts) - starts, starts)
+        window = np.minimum(size, WINDOW)[item]
+        code = window.astype(np.uint64)
+        for k in range(WINDOW):
+            inside = np.flatnonzero(k < window)
+            code[inside] = mixed(code[inside] * np.uint64(3) ^ self.codes[at[inside] + k])
+        _, first, number = np.unique(code, return_index=True, return_inverse=True)
+        self.at, self.window = at[first], window[first]
+        order = np.lexsort((item, number))
+        number, item = number[order], item[order]
+        new = np.ones(len(item), bool)
+        new[1:] = (number[1:] != number[:-1]) | (item[1:] != item[:-1])
+        self.items, self.begin = item[new], np.searchsorted(number[new], np.arange(len(first) + 1))
         key = _sort_keys(self.codes)[self.at]
         # An item of fewer than four words leaves the end of the key open.
         rest = np.uint64(16) * np.maximum(4 - self.window, 0).astype(np.uint64)
@@ -122,32 +137,33 @@ class BenchmarkItems:
         self.low, self.high = key & ~mask, key | mask
 
 
-def _longest(place: np.ndarray, suffix: np.ndarray, items: BenchmarkItems) -> list[np.ndarray]:
-    """Join windows that continue one another to (item, start, length) of the longest matches."""
-    item, diagonal = items.item[suffix], place - items.at[suffix]
-    order = np.lexsort((place, diagonal, item))
-    item, diagonal, place, window = item[order], diagonal[order], place[order], items.window[suffix][order]
+def _longest(place: np.ndarray, window: np.ndarray, items: BenchmarkItems, offsets: np.ndarray) -> list[np.ndarray]:
+    """Join places that continue one another to (item, row, start, length) of the longest matches."""
+    count = items.begin[window + 1] - items.begin[window]
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    item = items.items[np.repeat(items.begin[window], count) + nth]
+    place, size = np.repeat(place, count), np.repeat(items.window[window], count)
+    order = np.lexsort((place, item))
+    item, place, size = item[order], place[order], size[order]
+    row = np.searchsorted(offsets, place, "right") - 1
     begins = np.ones(len(place), bool)
-    begins[1:] = (item[1:] != item[:-1]) | (diagonal[1:] != diagonal[:-1]) | (place[1:] != place[:-1] + 1)
+    begins[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
     first = np.flatnonzero(begins)
     last = np.append(first[1:], len(place)) - 1 if len(place) else first
-    return [item[first], place[first], place[last] + window[last] - place[first]]
+    return [item[first], row[first], place[first] - offsets[row[first]], place[last] + size[last] - place[first]]
 
 
-def _matcher(sent, text: str):
+def _matcher(sent, text: str, matches: str, n_words: str):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = sent.value
         for batch in gathered(batches, text, SHARD_BYTES):
             codes, offsets = word_codes(batch.column(text))
-            item, start, length = _longest(*SuffixArray(codes, offsets).look_up(items), items)
-            row = np.searchsorted(offsets, start, "right") - 1
-            held = batch.column("_matches").to_pylist()
-            for r, i, s, n in zip(row.tolist(), item.tolist(), (start - offsets[row]).tolist(), length.tolist(), strict=True):
+            found = _longest(*SuffixArray(codes, offsets).look_up(items), items, offsets)
+            held = batch.column(matches).to_pylist()
+            for i, r, s, n in zip(*(x.tolist() for x in found), strict=True):
                 held[r] = [*(held[r] or ()), {"item_id": items.ids[i], "start": s, "length": n}]
-            at = batch.schema.get_field_index("_matches")
-            batch = batch.set_column(at, "_matches", pa.array([x or [] for x in held], _MATCHES))
-            at = batch.schema.get_field_index("_n_words")
-            yield batch.set_column(at, "_n_words", pa.array(np.diff(offsets), pa.int64()))
+            batch = batch.set_column(batch.schema.get_field_index(matches), matches, pa.array([x or [] for x in held], _MATCHES))
+            yield batch.set_column(batch.schema.get_field_index(n_words), n_words, pa.array(np.diff(offsets), pa.int64()))
 
     return match
 
@@ -165,29 +181,31 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[BenchmarkItems]:
         yield BenchmarkItems(ids, texts)
 
 
-def find_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``documents`` with ``_n_words`` and ``_matches``: where benchmark items occur in each text.
+def find_matches(documents: DataFrame, benchmark: DataFrame, text: str = "text", matches: str = "_matches", n_words: str = "_n_words") -> DataFrame:
+    """``documents`` with columns ``n_words`` and ``matches``: where benchmark items occur in each text.
 
-    A match is (item_id, start, length) in words of the document, as long as
-    the two texts agree, and at least ``WINDOW`` words or the whole item.
-    Words are runs of ASCII letters (in either case), digits and non-ASCII
-    characters. Null and empty texts have no words and no matches, and so
-    have such items. Items that share an id count as one; an item without an
-    id matches with a null ``item_id``.
+    A match is (item_id, start, length) in words of the document: as long as
+    every ``WINDOW`` words in a row stand in the item, too, or the whole item
+    if it is shorter. Words are runs of ASCII letters (in either case), digits
+    and non-ASCII characters. Null and empty texts have no words and no
+    matches, and so have such items. Items that share an id count as one; an
+    item without an id matches with a null ``item_id``. The two new columns replace any of their names.
     """
     none = F.array().cast("array<struct<item_id:string,start:int,length:int>>")
-    found = documents.withColumns({"_n_words": F.lit(None).cast("long"), "_matches": none})
-    schema = found.schema
-    sent = [BenchmarkItems([], []), *_item_blocks(benchmark)]
-    for items in sent[1:] or sent:
-        # A block is at most QUERY_BYTES of text, whatever the benchmark's size.
-        found = found.mapInArrow(_matcher(documents.sparkSession.sparkContext.broadcast(items), text), schema)
+    found = documents.withColumns({n_words: F.lit(None).cast("long"), matches: none})
+    schema, blocks = found.schema, 0
+    for items in chain(_item_blocks(benchmark), [BenchmarkItems([], [])]):
+        # A block is at most QUERY_BYTES of text, whatever the benchmark's size, and leaves the driver once it is sent.
+        if items.ids or not blocks:
+            found = found.mapInArrow(_matcher(documents.sparkSession.sparkContext.broadcast(items), text, matches, n_words), schema)
+        blocks += 1
     return found
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` without those that hold a window of a benchmark item; columns stay as they are."""
-    return find_matches(documents, benchmark, text).where(F.size("_matches") == 0).select(documents.columns)
+    matches, n_words = (free_name(documents, name) for name in ("_matches", "_n_words"))
+    return find_matches(documents, benchmark, text, matches, n_words).where(F.size(matches) == 0).select(documents.columns)
 
 
 def _words_hit(matches: str):

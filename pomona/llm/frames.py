@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until ``frame`` has no such column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system it names."""
     jvm = spark.sparkContext._jvm
@@ -92,6 +101,17 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(32))
 
 
+#: Longer words get a code of their own. Sums of powers modulo 2^64 are equal for certain pairs of long words.
+LONG_WORD = 64
+
+
+def recode_long_words(codes: np.ndarray, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``codes`` of the words from ``starts`` to ``ends``, with those of long words replaced by a cryptographic hash."""
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        codes[i] = int.from_bytes(hashlib.blake2b(letters[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return codes
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written to the session's shared work folder and read back, which cuts its lineage."""
     path = new_work_folder(frame.sparkSession, purpose)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
 import tiktoken
 
 from pomona.llm import byte_pairs as bp
+from tests.conftest import tables
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +29,26 @@ def test_encode_and_decode(spark, ranks, monkeypatch, scratch):
     assert got == sorted(((d, own.encode_ordinary(t or ""), t or "") for d, t in docs), key=str)
 
 
+def test_long_words_that_sum_to_the_same():
+    one = "".join("ab"[i.bit_count() & 1] for i in range(1024))
+    other = one.translate({97: "b", 98: "a"})
+    words, _, numbers, _ = bp.split_texts([one, other, one])
+    assert [words[n] for n in numbers] == [one, other, one]
+
+
+def test_documents_of_a_table(spark, ranks):
+    folder = tables("odd")
+    own = tiktoken.Encoding("own", pat_str=bp.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    want = {}
+    for doc_id, text in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        ids = own.encode_ordinary(text or "")
+        want[doc_id] = (doc_id, len(ids), digest(",".join(map(str, ids)).encode()), digest((text or "").encode()))
+    got = bp.document_tokens(spark, folder)
+    assert got.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert {r["doc_id"]: tuple(r) for r in got.collect()} == want
+
+
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bp.decode(bp.encode(docs, ranks), ranks).count() == 0

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from pomona.llm import decontamination as dc
 from pyspark.sql import functions as F
+from tests.conftest import tables
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -46,8 +51,8 @@ def test_against_all_windows(spark, monkeypatch):
     found = dc.find_matches(frame, bench).withColumn("hit", dc._words_hit("_matches")).collect()
     got = sorted(((r["doc_id"], r["_n_words"], r["hit"], sorted({m["item_id"] for m in r["_matches"] if m["item_id"]})) for r in found), key=str)
     assert got == sorted(((d, *brute_force(t, items)) for d, t in docs), key=str)
-    kept = dc.decontaminate(frame.withColumn("_x", F.lit(1)), bench)
-    assert kept.columns == ["doc_id", "text", "_x"]
+    kept = dc.decontaminate(frame.withColumn("_matches", F.lit(1)), bench)
+    assert kept.columns == ["doc_id", "text", "_matches"] and kept.where("_matches = 1").count() == kept.count()
     assert kept.count() == sum(not r["_matches"] for r in found)
 
 
@@ -66,3 +71,44 @@ def test_several_query_blocks_and_empty_tables(spark, monkeypatch):
     assert got == {1: ["1", "3"], 2: ["2"]}
     assert dc.decontaminate(docs, bench.limit(0)).count() == 2
     assert dc.decontaminate(docs.limit(0), bench).count() == 0
+
+
+def test_long_words_that_sum_to_the_same():
+    one = "".join("ab"[i.bit_count() & 1] for i in range(1024))
+    codes, _ = dc.word_codes(pa.array([one, one.translate({97: "b", 98: "a"}), one]))
+    assert codes[0] == codes[2] != codes[1]
+
+
+def test_one_word_repeated():
+    zeros = dc.BenchmarkItems(["z", "y"], ["0 " * 60, "0 0 0"])
+    codes, offsets = dc.word_codes(pa.array(["0 " * 400_000, "1", "0 0"]))
+    tracemalloc.start()
+    found = dc._longest(*dc.SuffixArray(codes, offsets).look_up(zeros), zeros, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [x.tolist() for x in found] == [[0, 1], [0, 0], [0, 0], [400_000, 400_000]]
+    assert peak < 200_000_000
+
+
+def test_documents_of_a_table(spark):
+    folder = tables("odd")
+    items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    # Windows by their words, to keep the comparison fast.
+    windows = {}
+    for item_id, text in items:
+        have = words(text)
+        for i in range(max(1, len(have) - 9) if have else 0):
+            windows.setdefault(tuple(have[i : i + 10]), set()).add(str(item_id))
+    want = {}
+    for doc_id, text in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        have, hit, ids = words(text), set(), set()
+        for n in {len(w) for w in windows}:
+            for i in range(len(have) - n + 1):
+                if tuple(have[i : i + n]) in windows:
+                    hit.update(range(i, i + n))
+                    ids |= windows[tuple(have[i : i + n])]
+        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
+        want[doc_id] = (doc_id, len(have), len(hit), len(ids), digest, bool(hit))
+    got = dc.document_contamination(spark, folder)
+    assert got.columns == ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
+    assert {r["doc_id"]: tuple(r) for r in got.collect()} == want
