@@ -24,17 +24,44 @@ CALLS_PER_TASK = 100_000
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+#: Words of a JSON schema that are checked, and those that only explain it.
+CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+EXPLAINING = {"$schema", "$id", "$comment", "title", "description", "default", "examples"}
+
+
+def require_known(schema: dict, at: str) -> None:
+    """Raise ValueError for a schema with words or types that :func:`schema_error` cannot check."""
+    if not isinstance(schema, dict) or not isinstance(schema.get("additionalProperties", False), bool):
+        raise ValueError(f"{at}: only objects are schemas here, and additionalProperties true or false")
+    kinds = schema.get("type", [])
+    unknown = {*schema} - CHECKED - EXPLAINING | {*([kinds] if isinstance(kinds, str) else kinds)} - _TYPES.keys()
+    if unknown:
+        raise ValueError(f"{at}: schema words that are not supported: {', '.join(sorted(unknown))}")
+    for name, inner in schema.get("properties", {}).items():
+        require_known(inner, f"{at}.{name}")
+    if "items" in schema:
+        require_known(schema["items"], f"{at}[]")
+
+
+def _is_a(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, _TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
 def schema_error(value: object, schema: dict, at: str = "$") -> str | None:
     """The first way in which ``value`` departs from a JSON schema, or None.
 
-    Knows type, enum, required, properties, additionalProperties and items.
-    A reference to another call's result fits any type.
+    Knows type (one or several), enum, required, properties,
+    additionalProperties and items. 1.0 is an integer. A reference to another
+    call's result fits any type.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{at}: not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at}: not an allowed value"
     if isinstance(value, dict):
@@ -66,23 +93,31 @@ def references(value: object) -> set[str]:
     return set().union(*map(references, value)) if isinstance(value, list) and value else set()
 
 
+def read_call(arguments: str | None, schema: dict | None) -> tuple[str | None, list[str], str | None]:
+    """A call's arguments as canonical JSON, the calls they refer to, and what is wrong with them.
+
+    Arguments that cannot be read or written, as a cut-off answer leaves them, have neither text nor references.
+    """
+    try:
+        value = json.loads(arguments or "")
+        text, needs = canonical(value), sorted(references(value))
+        "".join([text, *needs]).encode()
+        return text, needs, "unknown tool" if schema is None else schema_error(value, schema)
+    except RecursionError:
+        return None, [], "$: nested too deeply"
+    except UnicodeEncodeError:
+        return None, [], "$: half a character"
+    except ValueError:
+        return None, [], "$: not JSON"
+
+
 def _read(schemas: dict[str, dict]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            plain, needs, errors = [], [], []
-            for name, arguments in zip(batch.column("name").to_pylist(), batch.column("arguments").to_pylist(), strict=True):
-                try:
-                    value = json.loads(arguments or "")
-                    text = canonical(value)
-                except (ValueError, RecursionError):
-                    plain.append(None)
-                    needs.append([])
-                    errors.append("$: not JSON")
-                    continue
-                plain.append(text)
-                needs.append(sorted(references(value)))
-                errors.append(schema_error(value, schemas[name]) if name in schemas else "unknown tool")
-            columns = [pa.array(plain, pa.string()), pa.array(needs, pa.list_(pa.string())), pa.array(errors, pa.string())]
+            calls = zip(batch.column("name").to_pylist(), batch.column("arguments").to_pylist(), strict=True)
+            rows = [read_call(arguments, schemas.get(name)) for name, arguments in calls]
+            types = (pa.string(), pa.list_(pa.string()), pa.string())
+            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate(types)]
             kept = [c for c in batch.schema.names if c != "arguments"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *columns], names=[*kept, "arguments", "needs", "error"])
 
@@ -147,13 +182,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     call. Replay a conversation by level, turn and identifier: ``level`` is 0
     for calls that need no other, else one more than the highest it needs, and
     null for calls in or behind a circle or a reference to no call. ``error``
-    is why a call can't be used, or null: arguments that are no JSON or break
-    the schema, an unknown tool, a missing result, or an unmet reference, which
-    is one to a call that has no level or can't be used itself.
+    is why a call can't be used, or null: arguments that are no JSON, are
+    nested too deeply, hold half a character or break the schema, an unknown
+    tool, a missing result, or an unmet reference, which is one to a call that
+    has no level or can't be used itself. A schema with words that are not
+    supported is refused at once.
     ``record`` is the call with its result as canonical JSON. Repeated rows
     count once. Of several calls or results with one identifier the first by
     turn and text stays. Rows without conversation or identifier are left out.
     """
+    for name, schema in schemas.items():
+        require_known(schema, name)
     named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     ids = ["conv_id", "call_id"]
     first = calls.where(named).groupBy(ids).agg(F.min(F.struct("turn", "name", "arguments")).alias("c")).select(*ids, "c.*")

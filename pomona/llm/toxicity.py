@@ -131,7 +131,9 @@ class Grammar:
                     continue
                 state = 0
                 for word in _WORD.finditer(text, clause.start(), clause.end()):
-                    symbol = hits.get(word.start()) or self.symbols.get(word[0], ".")
+                    # An elided article stands before its noun: d'idiot.
+                    noun = word.start() + word[0].rfind("'") + 1
+                    symbol = hits.get(word.start()) or hits.get(noun) or self.symbols.get(word[0], ".")
                     state, context = GRAMMAR.step(state, symbol)
                     if symbol in FOUND:
                         counts[context] += 1

@@ -17,6 +17,7 @@ def test_contexts():
     found = lambda text: {c: n for c, n in enumerate(grammar.contexts(text)) if n}
     assert found("An IDIOT. idiots, patriots") == {0: 1}
     assert found("you idiot") == {2: 1}
+    assert found("d'idiot, l’idiot, idiot's") == {0: 3}
     assert found("you are not an idiot") == {2 | 4: 1}
     assert found("it is not the long and winding idiot") == {0: 1}
     assert found("He said you idiot. Idiot!") == {2 | 8: 1, 0: 1}
