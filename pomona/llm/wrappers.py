@@ -3,9 +3,9 @@
 Pages of one host come from one template. Their token streams are aligned one
 after another into a union-free regular expression: tokens that all pages
 share stay, differing strings become text slots, neighbours of one kind become
-a repeated group, and what some pages lack becomes optional. The article of a
-page is its article or main element. For pages without one, the wrapper tells
-which text is not part of the template.
+a repeated group, and what some pages lack becomes optional. The wrapper tells
+which elements of a page hold text of its own and which repeat the template.
+Of those with text of its own, an article or main element holds the article.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Generator, Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm.frames import read_table
+from pomona.llm.frames import read_table, stored
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,6 +54,21 @@ ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navigation "
     "newsletter notice popup promo related share sidebar social sponsor subscribe".split()
 )
+# Words that make a longer class name such a part: after its first word (comment-list), or before its last (site-footer).
+PART_ENDS = set("area banner bar block box button buttons container form icons item items link links list message panel posts section slot thread unit widget wrap wrapper".split())
+PART_STARTS = set("blog main page post reader site user".split())
+# A class name made by a program: with a digit, or with five consonants in a row.
+_GENERATED = re.compile(r"\d|[b-df-hj-np-tv-xz]{5}")
+#: Pages that share an element's text before it counts as part of the template within an article.
+TEMPLATE_PAGES = 10
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class name tells of a menu, comments or the like; "no-sidebar" and "has-comments" do not."""
+    words = re.split("[-_]+", name)
+    if len(words) == 1:
+        return name in ASIDE_NAMES
+    return words[0] in ASIDE_NAMES and words[-1] in PART_ENDS or words[0] in PART_STARTS and words[-1] in ASIDE_NAMES - {"header"}
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -98,16 +114,16 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 cut(len(tags) - 1)  # a paragraph ends where the next block begins
             tags.append(tag)
             names = " ".join(_CLASS.findall(attributes)).lower()
-            label = f"{tag}.{'.'.join(sorted(set(re.findall('[a-z]+', names))))}" if names else tag
-            # Only a whole name tells: "no-sidebar" and "has-comments" are none of these parts.
-            path.append(label if ASIDE_NAMES.isdisjoint(names.split()) else f"{label}!")
+            # Generated names differ from page to page, and would keep like elements apart.
+            known = sorted({n for n in names.split() if not _GENERATED.search(n)})
+            path.append(".".join([tag, *known]) + "!" * any(map(_names_aside, names.split())))
             if tag in MAIN:
                 yield tuple(path), ""
     yield from block()
 
 
-# A wrapper node is [label, repeated, optional, text, children, shared]; text is
-# a constant, or None for a slot. It is shared once a second page has it.
+# A wrapper node is [label, repeated, optional, text, children, pages]; text is
+# a constant, or None for a slot. Pages counts those that have the node.
 
 
 def _unrolled(step: Generator):
@@ -125,7 +141,7 @@ def _unrolled(step: Generator):
 
 def page_wrapper(page: str) -> list:
     """The wrapper of one page: its blocks as a tree, with neighbours of one kind as one repeated node."""
-    root = ["", False, False, None, [], False]
+    root = ["", False, False, None, [], 1]
     before: tuple[str, ...] = ()
     for path, text in text_blocks(page):
         if not text:
@@ -135,15 +151,15 @@ def page_wrapper(page: str) -> list:
         for depth, label in enumerate(path):
             children = node[4]
             if not children or children[-1][0] != label:
-                children.append([label, False, False, None, [], False])
+                children.append([label, False, False, None, [], 1])
             elif depth >= same or depth == len(path) - 1:
                 children[-1][1] = True
             node = children[-1]
         leaf = node[4][-1] if node[4] and node[4][-1][0] == "#" else None
-        if leaf:
-            leaf[3] = None
+        if leaf:  # several texts of one kind are alike on two pages only if all of them are
+            leaf[3] = zlib.crc32(text.encode(errors="replace"), zlib.crc32(str(leaf[3]).encode(errors="replace")))
         else:
-            node[4].append(["#", False, False, text, [], False])
+            node[4].append(["#", False, False, text, [], 1])
         before = path
     return root
 
@@ -171,7 +187,7 @@ def _align(a: list, b: list) -> Generator:
             joined[-1][1] = True
         else:
             joined.append(child)
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, joined, True]
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] if a[3] == b[3] else None, joined, a[5] + b[5]]
 
 
 def expression(node: list) -> str:
@@ -184,7 +200,7 @@ def _expression(node: list) -> Generator:
     for child in node[4]:
         parts.append((yield _expression(child)))
     inner = "".join(parts)
-    body = (node[3] or "#TEXT") if node[0] == "#" else f"<{node[0]}>{inner}</>" if node[0] else inner
+    body = (node[3] if isinstance(node[3], str) else "#TEXT") if node[0] == "#" else f"<{node[0]}>{inner}</>" if node[0] else inner
     return f"({body})" + ("*" if node[1] and node[2] else "+" if node[1] else "?") if node[1] or node[2] else body
 
 
@@ -216,39 +232,50 @@ def _aside(label: str) -> bool:
 
 @lru_cache(maxsize=10_000)
 def _place(path: tuple[str, ...]) -> str:
-    """Whether text stands in an article ("main"), in one within a menu or the like ("framed"), "outside", or "aside"."""
-    at = next((i for i, label in enumerate(path) if label.partition(".")[0] in MAIN), len(path))
+    """Whether text stands in an article ("main"), in one that may be a comment or the like ("framed"), "outside", or "aside"."""
+    at = next((i for i, label in enumerate(path) if label.partition(".")[0].rstrip("!") in MAIN), len(path))
     around = any(map(_aside, path[:at]))
     if any(map(_aside, path[at:])) or around and at == len(path):
         return "aside"
-    return "outside" if at == len(path) else "framed" if around else "main"
+    if at == len(path):
+        return "outside"
+    # Readers' comments are often articles, too; they stand back where a page has another one.
+    return "framed" if around or any(label.endswith("!") for label in path[at:]) else "main"
 
 
 def article_slots(wrapper: list) -> list[str]:
-    """The paths of the elements whose text is the article of pages without an article or main element.
+    """The paths of the elements that hold text of a page's own, outside menus and the like.
 
-    They are all slots outside menus and the like. Text that pages share is
-    part of the template; text known from one page is not, if it stands in an element.
+    Text that pages share is part of the template; text known from one page
+    is not, if it stands in an element. Within an article that differs from page to page, only a named
+    element can be part of the template, once TEMPLATE_PAGES pages share its text.
     """
-    found, left = [], [(wrapper, ())]
+    found, fixed, varied, left = [], [], False, [(wrapper, ())]
     while left:
         node, path = left.pop()
         for child in node[4]:
             if child[0] != "#":
                 left.append((child, (*path, child[0])))
-            elif (child[3] is None or path and not child[5]) and _place(path) == "outside":
+                continue
+            place, slot = _place(path), child[3] is None
+            if place == "outside" and (slot or isinstance(child[3], int) or path and child[5] == 1):
                 found.append("/".join(path))
-    return found
+            elif place in ("main", "framed"):
+                varied |= slot
+                named = "." in path[-1] and path[-1].partition(".")[0] not in MAIN
+                (fixed if named and not slot and child[5] >= TEMPLATE_PAGES else found).append("/".join(path))
+    return found if varied else found + fixed
 
 
 def article(page: str, slots: set[str]) -> str:
     """The main text of a page, given the :func:`article_slots` of its host."""
     blocks = [(_place(path), path, text) for path, text in text_blocks(page)]
     if any(place == "main" for place, _, _ in blocks):
-        return " ".join(text for place, _, text in blocks if place == "main" and text)
-    chosen = [text for place, path, text in blocks if text and (place == "framed" or place == "outside" and "/".join(path) in slots)]
+        blocks = [b for b in blocks if b[0] == "main" and b[2]]
+    else:
+        blocks = [b for b in blocks if b[0] in ("framed", "outside") and b[1] and b[2]]
     # Copies of one page share all their text, which is no template then.
-    return " ".join(chosen or [text for place, path, text in blocks if place == "outside" and path])
+    return " ".join(text for _, _, text in [b for b in blocks if "/".join(b[1]) in slots] or blocks)
 
 
 def _host_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +321,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = infer_wrappers(named).select("host", F.col("slots").alias("_slots"))
+    # One row for each host. Where they are few, Spark sends them to the pages; else it splits the pages of a large host.
+    slots = stored(infer_wrappers(named).select("host", F.col("slots").alias("_slots")), "wrappers")
     joined = named.join(slots, "host", "left").select("page_id", "url", F.col("html").alias("_html"), "_slots")
     page_type = pages.schema["page_id"].dataType.simpleString()
     return joined.mapInArrow(_extract, f"page_id {page_type}, url string, text string")
