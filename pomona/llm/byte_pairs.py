@@ -33,6 +33,8 @@ from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose distinct words are gathered, and put back, together. It bounds a task's memory.
 BLOCK_BYTES = 6_000_000
+#: Text for each bucket of distinct words. It bounds what one task encodes.
+BUCKET_BYTES = 64_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -250,14 +252,14 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", t
     """``(key, ids)``: the token ids of each text, one row per row of ``documents``.
 
     Null and empty texts have no ids. Special tokens are ordinary text.
-    ``documents`` is read twice and must give the same rows in the same order
+    ``documents`` is read three times and must give the same rows in the same order
     each time, as a scan of files does; a changed input is an error. Only
     ``key`` and ``text`` are used, so other columns may have any names.
     """
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
     session = documents.sparkSession
-    buckets = int(session.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     encoded = (
         source.mapInArrow(_block_words(buckets), "bucket int, block long, check long, numbers binary, words binary")
         .repartition(buckets, "bucket")
