@@ -33,8 +33,8 @@ from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose distinct words are gathered, and put back, together. It bounds a task's memory.
 BLOCK_BYTES = 6_000_000
-#: Text for each bucket of distinct words. It bounds what one task encodes.
-BUCKET_BYTES = 64_000_000
+#: Text for each bucket of distinct words, and the number of buckets at most: a block sends one row to each.
+BUCKET_BYTES, MOST_BUCKETS = 32_000_000, 4096
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -259,7 +259,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", t
     source = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
     session = documents.sparkSession
-    buckets = 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    buckets = min(MOST_BUCKETS, 1 + (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES)
     encoded = (
         source.mapInArrow(_block_words(buckets), "bucket int, block long, check long, numbers binary, words binary")
         .repartition(buckets, "bucket")
