@@ -9,8 +9,6 @@ a single borrowed word, is told apart within a text.
 
 from __future__ import annotations
 
-import random
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +20,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table, text_bytes
 
-#: Distinct labelled texts to learn from for each language, and characters of each on average. They bound what the driver gathers.
-TEXTS_PER_LANGUAGE, CHARS_PER_TEXT = 500, 2000
+#: Distinct labelled texts to learn from for each language, and their characters in all. They bound what the driver gathers.
+TEXTS_PER_LANGUAGE, CHARS_PER_LANGUAGE = 500, 1_000_000
 #: Rows of the weight table that features are hashed to.
 FEATURES = 1 << 18
 #: Text whose words are labelled together. It bounds a task's memory.
@@ -169,52 +167,30 @@ def train(texts: list[str], labels: list[str], rounds: int = 4) -> Model:
     return Model(languages, weights, switches)
 
 
-def drawn(text: str, room: int, seed: int) -> str:
-    """``text`` if it fits into ``room`` characters, else runs of its words from all over it, in order."""
-    if len(text) <= room:
-        return text
-    words = re.findall(r"\S{1,100}", text)  # text without spaces is cut as well
-    runs = [" ".join(words[i : i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS)]
-    chosen = []
-    for i in random.Random(seed).sample(range(len(runs)), len(runs)):
-        room -= len(runs[i]) + 1
-        if room < 0 and chosen:
-            break
-        chosen.append(i)
-    return " ".join(runs[i] for i in sorted(chosen))
-
-
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What to learn from each text; copies of a text count once."""
-    seen = set()
-    for batch in batches:
-        rows = []
-        for text, lang, pick, room in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if (lang, pick) not in seen:
-                seen.add((lang, pick))
-                rows.append((drawn(text, room, pick), lang, pick))
-        columns = zip(zip(*rows, strict=True) if rows else ((), (), ()), (pa.string(), pa.string(), pa.int64()), strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in columns], names=["text", "lang", "pick"])
-
-
 def fit(documents: DataFrame, text: str = "text", language: str = "lang") -> Model:
-    """Learn from up to TEXTS_PER_LANGUAGE distinct labelled texts of each language, chosen by a hash of their content.
+    """Learn from some distinct labelled texts of each language, chosen by a hash of their content.
 
-    Texts are learned from as a whole. Where a language's texts exceed their
-    total of characters, runs of words are drawn from all over the longer ones.
+    Texts are learned from as a whole. A language's sample ends with
+    TEXTS_PER_LANGUAGE texts, or with the one that brings it to
+    CHARS_PER_LANGUAGE. Rows without text or language are left out.
     """
     labelled = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("pick"))
-    # One count for each language. With the counts, few more rows than needed are shuffled.
+    # One count for each language. With the counts, few more rows than needed are sorted.
     counts = labelled.select("lang", "pick").distinct().groupBy("lang").count().collect()
-    share, room = F.lit(0.0), F.lit(0)
+    share = F.lit(0.0)
     for lang, count in counts:
         share = F.when(F.col("lang") == lang, F.lit(2.0 * TEXTS_PER_LANGUAGE / count)).otherwise(share)
-        room = F.when(F.col("lang") == lang, F.lit(CHARS_PER_TEXT * TEXTS_PER_LANGUAGE // min(count, TEXTS_PER_LANGUAGE))).otherwise(room)
-    labelled = labelled.where(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30)).withColumn("room", room)
-    labelled = labelled.mapInArrow(_samples, "text string, lang string, pick long").dropDuplicates(["lang", "pick"])
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    rows = labelled.withColumn("nth", nth).where(F.col("nth") <= TEXTS_PER_LANGUAGE).select("text", "lang").collect()
+    labelled = labelled.where(F.pmod("pick", F.lit(1 << 30)) < share * (1 << 30))
+    sizes = labelled.groupBy("lang", "pick").agg(F.max(F.length("text")).alias("chars"))
+    order = Window.partitionBy("lang").orderBy("pick")
+    before = F.coalesce(F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.select("lang", "pick", before.alias("before"), F.row_number().over(order).alias("nth"))
+    lasts = sizes.where((F.col("nth") <= TEXTS_PER_LANGUAGE) & (F.col("before") < CHARS_PER_LANGUAGE)).groupBy("lang").agg(F.max("pick")).collect()
+    chosen = F.lit(False)
+    for lang, last in lasts:
+        chosen |= (F.col("lang") == lang) & (F.col("pick") <= last)
+    rows = labelled.where(chosen).dropDuplicates(["lang", "pick"]).select("text", "lang").collect()
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -224,8 +200,10 @@ def label_languages(documents: DataFrame, model: Model, text: str = "text") -> D
     ``_runs`` lists the text's words as (language, words) stretches, each word
     with its likeliest language. ``_language`` has the largest mean
     probability over all words, which is ``_confidence``. Texts that are null
-    or without any letter are ``und`` with confidence 0 and no runs.
+    or without any letter are ``und`` with confidence 0 and no runs. Columns of
+    these three names in ``documents`` are replaced.
     """
+    documents = documents.drop("_language", "_confidence", "_runs")
     # The model's size is fixed: FEATURES times the number of languages.
     sent = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pomona.llm.frames import path_exists, read_table
+from pomona.llm.frames import free_name, path_exists, read_table
 from pomona.session import new_work_folder
 
 
@@ -168,9 +168,8 @@ def redact(documents: DataFrame, ledger: str, text: str = "text", mask: str = "[
     anchor or a long hexadecimal run are joined to the findings; no other text
     can have any. A column ``n_chars``, if there is one, follows the new text.
     """
-    found = blob_findings(update_ledger(address(documents, text, text), ledger)).select(
-        F.col("blob").alias("_blob"), F.col("findings").alias("_findings")
-    )
+    key, added = free_name(documents, "blob"), free_name(documents, "findings")
+    found = blob_findings(update_ledger(address(documents, text, text), ledger)).toDF(key, added)
     anchors = "|".join(a for r in RULES for a in r.anchors)
     may_match = F.coalesce(F.col(text).rlike(f"(?i:{anchors})|[0-9a-f]{{24}}"), F.lit(False))
 
@@ -190,9 +189,9 @@ def redact(documents: DataFrame, ledger: str, text: str = "text", mask: str = "[
 
     hit = (
         documents.where(may_match)
-        .withColumn("_blob", F.sha2(F.col(text), 256))
-        .join(found, "_blob", "left")
-        .withColumn(text, masked(F.col(text), "_findings"))
+        .withColumn(key, F.sha2(F.col(text), 256))
+        .join(found, key, "left")
+        .withColumn(text, masked(F.col(text), added))
     )
     if "n_chars" in documents.columns:
         hit = hit.withColumn("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))

@@ -37,7 +37,7 @@ def test_code_switched_text(spark):
     model = lang.train([GERMAN * 3, SPANISH * 3] * 10, ["de", "es"] * 10)
     mixed = GERMAN * 2 + SPANISH
     docs = [(1, GERMAN), (2, SPANISH), (3, mixed), (4, None), (5, ""), (6, "12 — 34 …"), (None, "perro"), (1, GERMAN), (7, SPANISH * 500)]
-    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'xx' AS lang")
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'xx' AS lang", "'zz' AS _language", "1 AS _RUNS")
     rows = {r["doc_id"]: r for r in lang.label_languages(frame, model).collect()}
     assert [rows[k]["_language"] for k in (1, 2, 3, 4, 5, 6, None, 7)] == ["de", "es", "de", "und", "und", "und", "es", "es"]
     assert [tuple(r) for r in rows[3]["_runs"]] == [("de", 2 * len(GERMAN.split())), ("es", len(SPANISH.split()))]
@@ -46,16 +46,18 @@ def test_code_switched_text(spark):
 
 def test_learns_from_distinct_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(lang, "TEXTS_PER_LANGUAGE", 5)
-    monkeypatch.setattr(lang, "CHARS_PER_TEXT", 2000)
+    monkeypatch.setattr(lang, "CHARS_PER_LANGUAGE", 10_000)
     monkeypatch.setattr(lang, "train", lambda texts, labels: sorted(zip(labels, texts, strict=True)))
-    long = " ".join(f"w{i}" for i in range(5000))
-    rows = [(f"text {i % 4}", "few") for i in range(400)] + [("copy", "many")] * 300 + [(f"other {i}", "many") for i in range(9)] + [(long, "long"), (long[:9000], "whole")]
+    long = [" ".join(f"w{i * k}" for i in range(2000)) for k in range(1, 7)]
+    rows = [(f"text {i % 4}", "few") for i in range(400)] + [("copy", "many")] * 300 + [(f"other {i}", "many") for i in range(9)]
+    rows += [(text, "long") for text in long] + [(text[:4000], "half") for text in long] + [(None, "few"), ("no language", None)]
     learned = lang.fit(spark.createDataFrame(rows, "text string, lang string").repartition(3))
     texts = lambda language: [t for y, t in learned if y == language]
-    assert texts("few") == [f"text {i}" for i in range(4)] and texts("whole") == [long[:9000]]
+    assert texts("few") == [f"text {i}" for i in range(4)]
     assert len(set(texts("many"))) == len(texts("many")) == 5
-    places = [int(w[1:]) for w in texts("long")[0].split()]
-    assert len(texts("long")[0]) <= 10_000 and places == sorted(places) and places[0] < 1000 and places[-1] > 4000
+    assert len(texts("long")) == 1 and texts("long")[0] in long
+    assert len(texts("half")) == 3 and set(texts("half")) <= {text[:4000] for text in long}
+    assert {y for y, _ in learned} == {"few", "many", "long", "half"}
 
 
 def test_no_labels_and_no_rows(spark):
