@@ -90,8 +90,11 @@ def similar_names(harvest: DataFrame) -> DataFrame:
     persons = stored(persons.withColumn("name", person_key("person")), "persons")
     once = _shortened(F.col("name"))
     forms = F.concat(F.array("name"), once, F.flatten(F.transform(once, _shortened)))
+    # Few files hold all persons, but their forms are work for every task.
+    persons = persons.repartition(persons.sparkSession.sparkContext.defaultParallelism)
     listed = persons.select(F.struct("person", "records", "name").alias("one"), F.explode(F.array_distinct(F.transform(forms, lambda f: F.xxhash64(f)))).alias("form"))
-    met = listed.join(listed.withColumnRenamed("one", "other"), "form").where("one.name < other.name").select("one", "other").distinct()
+    # Spark takes the list for as small as the persons it is made from, and would broadcast it.
+    met = listed.join(listed.withColumnRenamed("one", "other").hint("merge"), "form").where("one.name < other.name").select("one", "other").distinct()
     pairs = met.withColumn("distance", F.levenshtein("one.name", "other.name", 2)).where("distance > 0")
     likely = (F.col("one.records") > F.col("other.records")) | ((F.col("one.records") == F.col("other.records")) & (F.col("one.person") < F.col("other.person")))
     less, more = (F.when(likely, F.col(a)).otherwise(F.col(b)) for a, b in (("other", "one"), ("one", "other")))

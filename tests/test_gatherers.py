@@ -44,6 +44,11 @@ def test_spellings_of_one_person_count_together(spark):
     assert sorted(map(tuple, got.collect())) == [("Ada Low", "Ada Law", 1, 2, 3), ("Adda Lowe", "Ada Low", 2, 1, 2), ("Bo", "", 2, 1, 1)]
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    got = gt.similar_names(spark.createDataFrame([("Ada Low",), ("Ada Law",)], "gatherer string"))
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_names_of_a_delivery(spark):
     folder = tables("odd")
     persons = {}
