@@ -9,7 +9,7 @@ clock, the latest picking day of anyone, so others' rows alone bring it up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,11 +30,13 @@ def breaks(picked: DataFrame) -> DataFrame:
 
     ``back_on`` is NULL for the latest day.
     """
-    number = F.unix_date("last_day")
-    order = Window.partitionBy("gatherer").orderBy(number)
-    days = picked.select("gatherer", F.explode("days").alias("last_day"))
-    days = days.withColumn("back_on", F.lead("last_day").over(order)).withColumn("regular", F.count(F.lit(1)).over(order.rangeBetween(1 - SPAN, 0)) >= REGULAR_DAYS)
-    return days.where(F.col("back_on").isNull() | (F.col("regular") & (F.date_diff("back_on", "last_day") > ABSENT)))
+    # A gatherer's days are compared within their row: each with the next one, and with the one that makes it regular.
+    days = F.sort_array("days")
+    before = F.array_repeat(F.lit(None).cast("date"), REGULAR_DAYS - 1)
+    lists = picked.select("gatherer", days.alias("last_day"), F.slice(days, F.lit(2), F.size(days)).alias("back_on"), F.concat(before, days).alias("since"))
+    rows = lists.select("gatherer", F.inline(F.arrays_zip("last_day", "back_on", "since"))).where("last_day IS NOT NULL")
+    rows = rows.select("gatherer", "last_day", "back_on", F.coalesce(F.date_diff("last_day", "since") < SPAN, F.lit(False)).alias("regular"))
+    return rows.where(F.col("back_on").isNull() | (F.col("regular") & (F.date_diff("back_on", "last_day") > ABSENT)))
 
 
 def start_absence_alerts(harvest_stream: DataFrame, sink_path: str, checkpoint_path: str, **options) -> StreamingQuery:
