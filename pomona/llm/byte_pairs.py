@@ -32,7 +32,7 @@ from pomona.llm.frames import BASE, INVERSE, gathered, mixed, powers, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text whose distinct words are gathered, and put back, together. It bounds a task's memory.
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 #: Text for each bucket of distinct words, and the number of buckets at most: a block sends one row to each.
 BUCKET_BYTES, MOST_BUCKETS = 32_000_000, 4096
 
