@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -11,8 +12,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pomona.plans.batch import main, read_reports, report_changes, run_report_batch
-from pomona.plans.reports import REPORT_NAMES, HarvestReports
+from pomona.plans.reports import REPORT_NAMES, HarvestReports, harvest_summary, summary_pair
 from pomona.sources.csv import harvest_source, prices_source
+from pomona.sources.records import harvest_records, price_records
 from tests.fixtures import write_delivery
 
 
@@ -161,3 +163,23 @@ def test_batch_survives_a_failed_task(scratch):
         env=env,
     )
     assert done.stdout.strip().splitlines()[-1] == "same", done.stderr[-2000:]
+
+
+def test_summary_has_only_what_the_reports_need(spark):
+    harvest = spark.createDataFrame([("Ada", "2023-01-05", "apple", "2"), ("Bo", "2023-01-05", "pear", "3")], "gatherer string, date string, fruit string, amount string")
+    prices = spark.createDataFrame([("apple", "2023-01-05", "1.5")], "fruit string, date string, price string")
+    harvest, prices = harvest_records(harvest), price_records(prices)
+    summary = harvest_summary(harvest, prices, [summary_pair(["month", "gatherer"])])
+    assert sorted((r["month"], r["gatherer"], r["fruit"], float(r["volume"])) for r in summary.collect()) == [("2023-01", "Ada", None, 2.0), ("2023-01", "Bo", None, 3.0)]
+    by_fruit = harvest_summary(harvest, prices, [summary_pair(["fruit"])])
+    assert sorted((r["month"], r["fruit"], r["priced"]) for r in by_fruit.collect()) == [("2023-01", "apple", True), ("2023-01", "pear", False)]
+
+
+def test_summary_brings_a_gatherers_rows_together_first(spark):
+    """Otherwise each task holds sums for nearly every row, as it sees most gatherers only once."""
+    harvest = spark.range(4000).selectExpr("concat('Picker ', id % 1000) AS gatherer", "DATE'2023-01-05' AS date", "'apple' AS fruit", "CAST(1 AS decimal(18,6)) AS amount").repartition(4)
+    prices = price_records(spark.createDataFrame([("apple", dt.date(2023, 1, 5), 2.0)], "fruit string, date date, price double"))
+    summary = harvest_summary(harvest, prices)
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join") < plan.index("RebalancePartitions [gatherer")
+    assert summary.where("gatherer IS NOT NULL AND month IS NOT NULL AND volume = 4 AND revenue = 8").count() == 1000
