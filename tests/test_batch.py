@@ -183,3 +183,11 @@ def test_summary_brings_a_gatherers_rows_together_first(spark):
     plan = summary._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Join") < plan.index("RebalancePartitions [gatherer")
     assert summary.where("gatherer IS NOT NULL AND month IS NOT NULL AND volume = 4 AND revenue = 8").count() == 1000
+
+
+def test_summary_by_one_pair_sends_sums_and_not_rows(spark):
+    harvest = spark.range(4000).selectExpr("concat('Picker ', id % 10) AS gatherer", "DATE'2023-01-05' AS date", "'apple' AS fruit", "CAST(1 AS decimal(18,6)) AS amount").repartition(4)
+    prices = price_records(spark.createDataFrame([("apple", dt.date(2023, 1, 5), 2.0)], "fruit string, date date, price double"))
+    summary = harvest_summary(harvest, prices, [("month", "gatherer")])
+    assert "RebalancePartitions" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["gatherer"], float(r["volume"]), float(r["revenue"])) for r in summary.collect()) == [(f"Picker {n}", 400.0, 800.0) for n in range(10)]
